@@ -140,68 +140,67 @@ def enrich_movements(movements: DataFrame, masters: DataFrame, aliases: DataFram
 
 
 
-def name_dictionary(masters: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every name the lookups can return, with its position in binary (code point) order.
-
-    The dictionary holds at most five names per master row, so it is bounded
-    by the masters table; ``attach_name_ranks`` builds it only after checking
-    that bound, which is why a single ordered window over it is acceptable.
-    """
-    dims = code_dimension(masters, aliases)
-    names = (
-        dims.select(F.explode(F.array("item_name", "item_group", "parent_group", "alt_group")).alias("name"))
-        .where(F.col("name").isNotNull())
-        .distinct()
-    )
-    return names.select("name", F.row_number().over(Window.orderBy("name")).alias("name_rank"))
-
-
 class NameCodec:
     """Carries the five names through per-serial aggregates as integer ranks.
 
-    The largest name of a serial is the name with the largest rank, so
-    aggregates take ``max`` over integers, which stays inside Spark's
-    code-generated hash aggregation and keeps shuffle rows narrow. The ranks
-    are turned back into names after the aggregate, over one row per serial.
-    When masters is too large for the dictionary to be broadcast, names are
-    carried as plain strings instead.
+    Every name a lookup can return gets its position in binary (code point)
+    order. The largest name of a serial is then the name with the largest
+    rank, so the per-serial aggregates take ``max`` over integers: they stay in
+    Spark's code-generated hash aggregation and keep shuffled rows narrow. The
+    ranks become names again after the aggregate, over one row per serial.
+
+    The lookup tables hold one row per master code and at most five names per
+    master, so the masters row count bounds them. When that bound is within
+    the broadcast limit they are built once, cached (Spark's cache manager
+    reuses them for any later query over the same tables) and broadcast;
+    otherwise names are carried as plain strings through ordinary joins.
     """
 
     def __init__(self, masters: DataFrame, aliases: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
         self.masters = masters
         self.aliases = aliases
         self.encoded = masters.count() <= max_rows
-        if self.encoded:
-            self.dictionary = F.broadcast(name_dictionary(masters, aliases))
+        if not self.encoded:
+            return
+        dims = code_dimension(masters, aliases)
+        names = (
+            dims.select(F.explode(F.array("item_name", "item_group", "parent_group", "alt_group")).alias("name"))
+            .where(F.col("name").isNotNull())
+            .distinct()
+        )
+        # Bounded by five names per master row (checked above), so one ordered window is fine.
+        dictionary = names.select("name", F.row_number().over(Window.orderBy("name")).alias("rank")).cache()
+        items = dims.select(F.col("code").alias("i_code"), "item_name", "item_group", "parent_group", "alt_group")
+        for column in ["item_name", "item_group", "parent_group", "alt_group"]:
+            items = self._encode(items, column, dictionary)
+        locations = dims.select(F.col("code").alias("l_code"), F.col("item_name").alias("location"))
+        self.dictionary = F.broadcast(dictionary)
+        self.items = F.broadcast(items.cache())
+        self.locations = F.broadcast(self._encode(locations, "location", dictionary).cache())
+
+    @staticmethod
+    def _encode(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
+        ranks = F.broadcast(dictionary.select(F.col("name").alias("_name"), F.col("rank").alias("_rank")))
+        joined = df.join(ranks, df[column] == ranks["_name"], "left")
+        return joined.drop(column, "_name").withColumnRenamed("_rank", column)
 
     def attach(self, m: DataFrame) -> DataFrame:
-        """Left-join the five names (or their ranks) onto movement rows."""
+        """Left-join the five names (or their ranks) onto movement rows; the row count is kept."""
         if not self.encoded:
             return attach_names(m, self.masters, self.aliases)
-        dims = code_dimension(self.masters, self.aliases)
-        items = dims.select(F.col("code").alias("i_code"), "item_name", "item_group", "parent_group", "alt_group")
-        locations = location_names(self.masters)
-        for column in ["item_name", "item_group", "parent_group", "alt_group"]:
-            items = self._encode(items, column)
-        locations = self._encode(locations, "location")
         return (
-            m.join(F.broadcast(items), m.item_code == items.i_code, "left")
-            .join(F.broadcast(locations), m.location_code == locations.l_code, "left")
+            m.join(self.items, m.item_code == self.items.i_code, "left")
+            .join(self.locations, m.location_code == self.locations.l_code, "left")
             .drop("i_code", "l_code")
         )
 
-    def _encode(self, df: DataFrame, column: str) -> DataFrame:
-        ranks = self.dictionary.select(F.col("name").alias("_name"), F.col("name_rank").alias("_rank"))
-        joined = df.join(ranks, df[column] == ranks["_name"], "left")
-        return joined.drop(column, "_name").withColumnRenamed("_rank", column)
-
     def decode(self, s: DataFrame) -> DataFrame:
         """Replace rank columns of a per-serial frame with the names they stand for."""
         if not self.encoded:
             return s
         for column in NAME_COLUMNS:
             if column in s.columns:
-                names = self.dictionary.select(F.col("name_rank").alias("_rank"), F.col("name").alias("_name"))
+                names = self.dictionary.select(F.col("rank").alias("_rank"), F.col("name").alias("_name"))
                 s = s.join(names, s[column] == names["_rank"], "left").drop(column, "_rank").withColumnRenamed(
                     "_name", column
                 )
