@@ -111,3 +111,21 @@ def test_database_login_url():
     login = DatabaseLogin("db.example", 1433, "stock", "reader", "secret")
     assert login.url == "jdbc:sqlserver://db.example:1433;databaseName=stock"
     assert login.properties() == {"user": "reader", "password": "secret"}
+
+
+def test_repeated_movements_compare_whole_rows(spark):
+    from decimal import Decimal
+
+    from unitledger.operators.quality import repeated_movements
+    from unitledger.sources.schemas import MOVEMENTS
+
+    posted = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, None, 1, 1, None, 2, Decimal(1), None, posted),
+        (1, None, 1, 1, None, 2, Decimal(1), None, posted),
+        (2, "A", 1, 1, None, 2, Decimal(1), None, posted),
+        (2, "A", 1, 1, None, 2, Decimal(1), "repair", posted),
+        (3, "B", 1, 1, None, 2, None, None, posted),
+    ]
+    got = repeated_movements(spark.createDataFrame(rows, MOVEMENTS)).select("movement_id", "copies", "identical")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, True), (2, 2, False)]

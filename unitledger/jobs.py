@@ -12,6 +12,8 @@ written table read back, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.operators import dimensions, grid, hierarchy, quality
@@ -20,6 +22,8 @@ from unitledger.session import new_output_path
 from unitledger.sources import snapshots
 from unitledger.sources.tables import LedgerTables, listed_serials, read_ignore_lines
 
+LOG = logging.getLogger(__name__)
+
 REPORT_DATE = "2024-04-01"
 YEAR_END_CUTOFF = "2022-03-31 23:59:59"
 PERIOD = ("2023-04-01", "2024-04-01")
@@ -89,7 +93,9 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the schema, drop re-sent copies and write a clean Parquet snapshot."""
-    snapshot, _ = snapshots.load_snapshot(_tables(spark, folder).movements, new_output_path(spark, "ledger-snapshot"))
+    path = new_output_path(spark, "ledger-snapshot")
+    snapshot, dropped = snapshots.load_snapshot(_tables(spark, folder).movements, path)
+    LOG.info("ledger snapshot written to %s; %d re-sent copies dropped", path, dropped)
     return snapshot
 
 

@@ -60,18 +60,23 @@ def validate_movements(movements: DataFrame, masters: DataFrame) -> DataFrame:
 
 
 def repeated_movements(movements: DataFrame) -> DataFrame:
-    """Movement ids found on two or more rows, and whether the copies agree in every column."""
+    """Movement ids found on two or more rows, and whether the copies agree in every column.
+
+    Repeated ids are found with a narrow hash aggregate over (id, posted_at);
+    only the rows of those ids, a small share of the ledger, are then compared
+    whole: all copies agree when the smallest and largest row are equal
+    (NULL fields compare equal).
+    """
+    counts = movements.groupBy("movement_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("posted_at").alias("first_posted_at"),
+        F.max("posted_at").alias("last_posted_at"),
+    ).where(F.col("copies") > 1)
     whole = F.struct(*[F.col(c) for c in MOVEMENT_COLUMNS])
-    return (
-        movements.groupBy("movement_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.to_json(whole)).alias("_versions"),
-            F.min("posted_at").alias("first_posted_at"),
-            F.max("posted_at").alias("last_posted_at"),
-        )
-        .where(F.col("copies") > 1)
-        .select("movement_id", "copies", (F.col("_versions") == 1).alias("identical"), "first_posted_at", "last_posted_at")
+    copies = movements.join(counts.select("movement_id"), "movement_id", "left_semi")
+    agreement = copies.groupBy("movement_id").agg(F.min(whole).eqNullSafe(F.max(whole)).alias("identical"))
+    return counts.join(agreement, "movement_id").select(
+        "movement_id", "copies", "identical", "first_posted_at", "last_posted_at"
     )
 
 
