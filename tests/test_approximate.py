@@ -1,6 +1,7 @@
 """Approximate and formatted results checked against exact answers computed in Python."""
 
 import math
+import os
 import re
 
 import pytest
@@ -20,8 +21,6 @@ def within_rank_bounds(values, q, answer):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 def test_distinct_estimates_are_close(spark, folder_name):
-    import os
-
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
     exact = {(r.level, r.voucher_type, r.sign): r for r in jobs.ledger_profile(spark, folder).collect()}
     approx = {(r.level, r.voucher_type, r.sign): r for r in jobs.approx_ledger_profile(spark, folder).collect()}

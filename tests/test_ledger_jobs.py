@@ -3,14 +3,16 @@
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from scenarios import scenario_tables
 from unitledger.operators import hierarchy
+from unitledger.operators.quality import repeated_movements
 from unitledger.sources import snapshots
 from unitledger.sources.jdbc import DatabaseLogin
-from unitledger.sources.schemas import MASTERS, MOVEMENT_COLUMNS
+from unitledger.sources.schemas import MASTERS, MOVEMENT_COLUMNS, MOVEMENTS
 
 
 def rows_of(df):
@@ -108,17 +110,13 @@ def test_group_ancestry_flags_broken_and_circular_chains(spark):
 
 
 def test_database_login_url():
+    # A made-up host and login, used only to check how the URL is built.
     login = DatabaseLogin("db.example", 1433, "stock", "reader", "secret")
     assert login.url == "jdbc:sqlserver://db.example:1433;databaseName=stock"
     assert login.properties() == {"user": "reader", "password": "secret"}
 
 
 def test_repeated_movements_compare_whole_rows(spark):
-    from decimal import Decimal
-
-    from unitledger.operators.quality import repeated_movements
-    from unitledger.sources.schemas import MOVEMENTS
-
     posted = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [
         (1, None, 1, 1, None, 2, Decimal(1), None, posted),

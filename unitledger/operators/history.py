@@ -21,9 +21,11 @@ Everything a report needs per serial is computed in one two-level aggregate:
    per map task.
 
 Stories are text and need ordered concatenation, which only an object
-aggregate can do; they are built in a separate two-level branch
-(``serial_stories``) keyed the same way, and joined to the facts on the
-serial key that both branches are already partitioned by.
+aggregate can do. Each movement becomes one short token and a single ordered
+concatenation per serial (``serial_histories``, two-level like the facts)
+carries everything every story needs; the stories are rendered from it with
+built-in array functions. It is joined to the facts on the serial key that
+both branches are already partitioned by.
 
 Phase numbers avoid a window over a whole serial: each row is numbered within
 its (serial, moved_at) block, and the block's offset is a running sum over the
@@ -66,11 +68,6 @@ def serial_rows(movements: DataFrame) -> DataFrame:
     )
 
 
-def dated_line(label: Column) -> Column:
-    """``yyyy-MM-dd: label``; NULL when the date or the label is NULL."""
-    return F.concat(iso_date(F.col("moved_at")), F.lit(": "), label)
-
-
 def _listagg(column: str, sep: str, order_by: str) -> Column:
     sep_sql = sep.replace("\r", "\\r").replace("\n", "\\n")
     return F.expr(f"listagg({column}, '{sep_sql}') WITHIN GROUP (ORDER BY {order_by})")
@@ -186,31 +183,82 @@ def serial_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
     )
 
 
-def serial_stories(rows: DataFrame, kinds: dict | None = None) -> DataFrame:
-    """Each serial's dated history as text, one column per label kind.
+def history_token() -> Column:
+    """One movement as ``yyyy-MM-dd:type:direction`` (empty date or type when NULL).
 
-    A line is ``yyyy-MM-dd: label``; lines are joined by CR LF in ORD. Lines
-    with a NULL date or label are skipped and a story without lines is NULL.
-
-    Built in two levels like the facts: fragments per (serial, moved_at) in
-    ``movement_id`` order, then fragments per serial in date order, so a hot
-    serial's lines are assembled by many tasks before the final merge.
+    Direction is ``-1`` or ``1`` for unit quantities and ``x`` otherwise, which
+    is all the signed labels need. Tokens hold no comma, the list separator.
     """
-    kinds = kinds or {**STORY_KINDS, **SIGNED_STORY_KINDS}
-    vt, qty = F.col("voucher_type"), F.col("qty")
-    lines = []
-    for name, label in kinds.items():
-        expr = label(vt, qty) if name in SIGNED_STORY_KINDS else label(vt)
-        lines.append(dated_line(expr).alias(f"_{name}"))
-    base = rows.select("serial_no", "moved_at", "movement_id", *lines)
-    fragments = base.groupBy("serial_no", "moved_at").agg(
-        *[_listagg(f"_{name}", CRLF, "movement_id").alias(name) for name in kinds]
-    )
-    return fragments.groupBy("serial_no").agg(
-        *[_listagg(name, CRLF, "moved_at").alias(name) for name in kinds]
+    qty = F.col("qty")
+    direction = F.when(qty == -1, F.lit("-1")).when(qty == 1, F.lit("1")).otherwise(F.lit("x"))
+    return F.concat_ws(
+        ":",
+        F.coalesce(iso_date(F.col("moved_at")), F.lit("")),
+        F.coalesce(F.col("voucher_type").cast("string"), F.lit("")),
+        direction,
     )
 
 
+def serial_histories(rows: DataFrame) -> DataFrame:
+    """Per serial, every movement as a compact token, comma-joined in history order.
+
+    Built in two levels like the facts: tokens per (serial, moved_at) in
+    ``movement_id`` order, then fragments per serial in date order (NULL date
+    first), so a hot serial's tokens are assembled by many tasks. One short
+    token per movement keeps the shuffled text small; every story is rendered
+    from it afterwards.
+    """
+    tokens = rows.select("serial_no", "moved_at", "movement_id", history_token().alias("_token"))
+    fragments = tokens.groupBy("serial_no", "moved_at").agg(_listagg("_token", ",", "movement_id").alias("_fragment"))
+    return fragments.groupBy("serial_no").agg(_listagg("_fragment", ",", "moved_at").alias("history"))
+
+
+def _line(kind: str, date: Column, vtype: Column, qty: Column, position: Column) -> Column:
+    """The text of one movement in a story of ``kind``; NULL when it has no line."""
+    if kind == "story":
+        return F.concat(position.cast("string"), F.lit(". "), lifecycle_label(vtype), F.lit(" on "), date)
+    if kind in SIGNED_STORY_KINDS:
+        return F.concat(date, F.lit(": "), SIGNED_STORY_KINDS[kind](vtype, qty))
+    return F.concat(date, F.lit(": "), STORY_KINDS[kind](vtype))
+
+
+def token_lines(history: Column, kinds: list) -> Column:
+    """The history's tokens as structs holding each token's line for every kind."""
+
+    def lines(token: Column, index: Column) -> Column:
+        parts = F.split(token, ":")
+        date = F.when(parts[0] != "", parts[0])
+        vtype = F.when(parts[1] != "", parts[1]).cast("int")
+        qty = F.when(parts[2] == "-1", F.lit(-1)).when(parts[2] == "1", F.lit(1))
+        return F.struct(*[_line(k, date, vtype, qty, index + 1).alias(k) for k in kinds])
+
+    return F.transform(F.split(history, ","), lines)
+
+
+def join_lines(lines: Column, kind: str) -> Column:
+    """One kind's story from ``token_lines``: non-NULL lines joined, NULL when there are none."""
+    kept = F.filter(F.transform(lines, lambda x: x.getField(kind)), lambda x: x.isNotNull())
+    return F.when(F.size(kept) > 0, F.array_join(kept, LF if kind == "story" else CRLF))
+
+
+def serial_stories(rows: DataFrame, kinds=None) -> DataFrame:
+    """Each serial's history as text, one column per story kind.
+
+    The history is split once; each token becomes a struct holding its line
+    for every requested kind. Dated kinds (``story_short``, ``story_full`` and
+    the signed pair) have
+    lines ``yyyy-MM-dd: label`` joined by CR LF; ``story`` has lines
+    ``N. label on yyyy-MM-dd`` joined by LF, N being the phase number. Lines
+    with a NULL date or label are left out (``story`` keeps the gap in N) and
+    a story without lines is NULL.
+    """
+    kinds = list(kinds or [*STORY_KINDS, *SIGNED_STORY_KINDS])
+    histories = serial_histories(rows)
+    # The token lines are projected once, then each story is a cheap pass over them.
+    lines = histories.select("serial_no", token_lines(F.col("history"), kinds).alias("_lines"))
+    return lines.select("serial_no", *[join_lines(F.col("_lines"), k).alias(k) for k in kinds])
+
+
 def phase_numbers(rows: DataFrame) -> DataFrame:
     """Number each serial's rows in ORD from the oldest (``phase_no``) and the newest.
 
@@ -244,21 +292,5 @@ def phase_numbers(rows: DataFrame) -> DataFrame:
 
 
 def numbered_story(rows: DataFrame) -> DataFrame:
-    """Per serial, lines ``N. label on yyyy-MM-dd`` joined by LF in phase order.
-
-    A line with a NULL date or an unknown type is left out, so the numbering
-    keeps a gap; a serial with no line gets NULL.
-    """
-    numbered = phase_numbers(rows.select("serial_no", "moved_at", "movement_id", "voucher_type"))
-    line = F.concat(
-        F.col("phase_no").cast("string"),
-        F.lit(". "),
-        lifecycle_label(F.col("voucher_type")),
-        F.lit(" on "),
-        iso_date(F.col("moved_at")),
-    )
-    return (
-        numbered.select("serial_no", "phase_no", line.alias("_line"))
-        .groupBy("serial_no")
-        .agg(_listagg("_line", LF, "phase_no").alias("story"))
-    )
+    """Per serial, lines ``N. label on yyyy-MM-dd`` joined by LF in phase order."""
+    return serial_stories(rows, ["story"])

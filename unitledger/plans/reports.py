@@ -75,7 +75,7 @@ def named_serial_facts(t: LedgerTables, stories: dict | None = STORY_KINDS, with
     facts = codec.decode(serial_facts(codec.attach(rows), with_tag))
     if not stories:
         return facts
-    return facts.join(serial_stories(rows, stories), "serial_no", "left")
+    return facts.join(serial_stories(rows, list(stories)), "serial_no", "left")
 
 
 def _ageing_columns(as_of, status, short: str = "story_short", full: str = "story_full") -> list:

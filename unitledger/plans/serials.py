@@ -19,7 +19,6 @@ from unitledger.functions.vocabulary import (
     signed_short_label,
 )
 from unitledger.operators.history import (
-    numbered_story,
     phase_numbers,
     serial_facts,
     serial_rows,
@@ -125,11 +124,8 @@ def serial_attributes(t: LedgerTables) -> DataFrame:
 
 def serial_story_texts(movements: DataFrame) -> DataFrame:
     """Each serial's history as dated short, full and signed stories and a numbered lifecycle."""
-    rows = serial_rows(movements)
-    dated = serial_stories(rows)
-    return dated.join(numbered_story(rows), "serial_no", "left").select(
-        "serial_no", "story_short", "story_full", "signed_story_short", "signed_story_full", "story"
-    )
+    kinds = ["story_short", "story_full", "signed_story_short", "signed_story_full", "story"]
+    return serial_stories(serial_rows(movements), kinds)
 
 
 def phase_numbered_movements(movements: DataFrame) -> DataFrame:
