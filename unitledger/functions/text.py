@@ -41,6 +41,34 @@ def calendar_days(start: Column, end: Column) -> Column:
     return F.datediff(F.to_date(end), F.to_date(start)).cast("long")
 
 
+def as_of_date(value=None) -> Column:
+    """The report date: ``value`` when given, else today's date on the cluster clock."""
+    return F.current_date() if value is None else F.lit(value).cast("date")
+
+
+def two_decimals(c: Column) -> Column:
+    """Round half up to two decimals, as shown on the totals banner."""
+    return F.round(c, 2).cast(T.DecimalType(38, 2))
+
+
+def text_matches(text: Column, values: list, exact: bool) -> Column:
+    """Case-folded test of ``text`` against literal ``values``: whole value or substring.
+
+    NULL text never matches; an empty list matches nothing.
+    """
+    folded = F.lower(text)
+    wanted = [F.lower(F.lit(v)) for v in values]
+    if not wanted:
+        return F.lit(False)
+    if exact:
+        hit = folded.isin(*wanted)
+    else:
+        hit = folded.contains(wanted[0])
+        for w in wanted[1:]:
+            hit = hit | folded.contains(w)
+    return F.coalesce(hit, F.lit(False))
+
+
 def cell_text(c: Column, data_type: T.DataType) -> Column:
     """A cell as the report grid shows it: numbers as digits, timestamps to the second."""
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
@@ -68,8 +96,8 @@ def indian_grouping(value: Column) -> Column:
 
     100000 gives ``1,00,000.00`` and -123 gives ``-123.00``.
     """
-    rounded = F.round(value, 2)
-    plain = F.abs(rounded).cast(T.DecimalType(38, 2)).cast("string")
+    rounded = two_decimals(value)
+    plain = F.abs(rounded).cast("string")
     whole = F.substring_index(plain, ".", 1)
     fraction = F.substring_index(plain, ".", -1)
     grouped = F.regexp_replace(whole, _INDIAN_GROUPS, "$1,")

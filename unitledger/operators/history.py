@@ -104,6 +104,27 @@ def serial_day_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
     return rows.groupBy("serial_no", "moved_at").agg(*aggs)
 
 
+def per_day_flags(rows: DataFrame) -> DataFrame:
+    """Per serial and raw ``moved_at`` value: has an opening or purchase; has a sale of either sign."""
+    vt = F.col("voucher_type")
+    return rows.groupBy("serial_no", "moved_at").agg(
+        F.coalesce(F.bool_or(vt.isin(1, 2)), F.lit(False)).alias("has_purchase"),
+        F.coalesce(F.bool_or(vt == 9), F.lit(False)).alias("has_sale"),
+    )
+
+
+def attach_serial_summary(movements: DataFrame, summary: DataFrame) -> DataFrame:
+    """Movements joined to their serial's summary row; NULL serials drop out."""
+    return serial_rows(movements).join(summary, "serial_no")
+
+
+def attach_serial_flags(df: DataFrame, *flags: DataFrame) -> DataFrame:
+    """Left-join optional per-serial facts (each keyed by ``serial_no``) onto ``df``."""
+    for extra in flags:
+        df = df.join(extra, "serial_no", "left")
+    return df
+
+
 def serial_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
     """Second level: one row per trimmed non-NULL serial with every per-serial fact.
 

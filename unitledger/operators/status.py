@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.functions.text import calendar_days
+from unitledger.functions.text import as_of_date, calendar_days
 
 IN_STOCK, NOT_IN_STOCK, IGNORED = "In Stock", "Not in Stock", "Ignored"
 DEFECTIVE_LOCATION = "Z DEFECTIVE"
@@ -55,8 +55,9 @@ def actual_sale(has_outward_sale: Column, has_purchase_return: Column, has_journ
     return has_outward_sale & ~has_purchase_return & (~has_journal | after_journal)
 
 
-def days_since_start(start_date: Column, as_of) -> Column:
-    return calendar_days(start_date, F.lit(as_of).cast("date"))
+def days_since_start(start_date: Column, as_of=None) -> Column:
+    """Calendar days from the first movement to ``as_of`` (today when None), sold units too."""
+    return calendar_days(start_date, as_of_date(as_of))
 
 
 def days_purchase_to_sale(first_purchase: Column, last_sale: Column, missing: int | None = MISSING_SPAN) -> Column:

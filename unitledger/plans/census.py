@@ -18,7 +18,8 @@ from unitledger.operators.joins import broadcast_bounded
 NET = "decimal(28,3)"
 
 
-def _census(m: DataFrame, *keys) -> DataFrame:
+def count_and_net_by(m: DataFrame, *keys) -> DataFrame:
+    """Rows and summed quantity per value of ``keys`` (columns or expressions)."""
     return m.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("record_count"),
         F.sum("qty").cast(NET).alias("net_qty"),
@@ -31,18 +32,18 @@ def with_category(m: DataFrame) -> DataFrame:
 
 def category_counts(movements: DataFrame) -> DataFrame:
     """Rows and net quantity per voucher category (invalid pairs are Other), by category."""
-    return _census(with_category(movements), "category").orderBy("category")
+    return count_and_net_by(with_category(movements), "category").orderBy("category")
 
 
 def monthly_category_counts(movements: DataFrame) -> DataFrame:
     """The category census per calendar month of the movement date."""
     m = with_category(movements).withColumn("month", F.date_format("moved_at", "yyyy-MM"))
-    return _census(m, "month", "category").select("month", "category", "record_count", "net_qty")
+    return count_and_net_by(m, "month", "category").select("month", "category", "record_count", "net_qty")
 
 
 def category_counts_by_item(movements: DataFrame, masters: DataFrame) -> DataFrame:
     """The category census per item code, with the item's name."""
-    counts = _census(with_category(movements), "item_code", "category")
+    counts = count_and_net_by(with_category(movements), "item_code", "category")
     names = broadcast_bounded(
         unique_masters(masters).select(F.col("code").alias("_code"), F.col("name").alias("item_name")), masters
     )
