@@ -119,3 +119,18 @@ def test_titles(report):
     out = grid.select_columns(report, ["serial_no", "current_stock"], titles=True)
     assert out.columns == ["serial no", "current stock"]
     assert isinstance(out.schema["serial no"].dataType, T.StringType)
+
+
+def test_text_matches_and_two_decimals(spark):
+    from unitledger.functions.text import as_of_date, text_matches, two_decimals
+
+    df = spark.createDataFrame([("In Stock",), ("Not in Stock",), (None,)], "v string")
+    exact = [r[0] for r in df.select(text_matches(F.col("v"), ["in stock"], exact=True)).collect()]
+    partial = [r[0] for r in df.select(text_matches(F.col("v"), ["IN STOCK", "zz"], exact=False)).collect()]
+    assert exact == [True, False, False]
+    assert partial == [True, True, False]
+    assert df.select(text_matches(F.col("v"), [], exact=False)).first()[0] is False
+    one = spark.createDataFrame([(1.005,), (-2.5,)], "v double").select(two_decimals(F.col("v"))).collect()
+    assert [str(r[0]) for r in one] == ["1.01", "-2.50"]
+    assert spark.range(1).select(as_of_date("2024-04-01").cast("string")).first()[0] == "2024-04-01"
+    assert spark.range(1).select(as_of_date().isNotNull()).first()[0]

@@ -129,3 +129,15 @@ def test_sale_after_journal_is_strict(tables):
 def test_unknown_type_leaves_a_gap(tables):
     numbered = serials.phase_numbered_movements(tables.movements).where(F.col("serial_no") == "G17").collect()
     assert sorted((r.phase_no, r.reverse_phase_no) for r in numbered) == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_per_day_flags_and_flag_joins(tables):
+    from unitledger.operators.history import attach_serial_flags, attach_serial_summary, per_day_flags, serial_rows
+
+    flags = per_day_flags(serial_rows(tables.movements)).where(F.col("serial_no") == "G07").collect()
+    assert [(r.has_purchase, r.has_sale) for r in flags] == [(True, True)]
+    summary = serials.serial_net_stock(tables.movements)
+    joined = attach_serial_summary(tables.movements, summary)
+    assert joined.count() == tables.movements.where(F.col("serial_no").isNotNull()).count()
+    flagged = attach_serial_flags(summary, serials.sale_after_journal(tables.movements).withColumn("after", F.lit(True)))
+    assert {r.serial_no for r in flagged.where(F.col("after")).collect()} == {"G10"}
