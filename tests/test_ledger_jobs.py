@@ -127,3 +127,12 @@ def test_repeated_movements_compare_whole_rows(spark):
     ]
     got = repeated_movements(spark.createDataFrame(rows, MOVEMENTS)).select("movement_id", "copies", "identical")
     assert sorted(tuple(r) for r in got.collect()) == [(1, 2, True), (2, 2, False)]
+
+
+def test_sales_report_can_be_served_as_json_lines(spark, small_folder, scratch):
+    from unitledger import jobs
+
+    report = jobs.sales_report(spark, small_folder, output=f"{scratch}/sales")
+    back = spark.read.schema(report.schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").json(f"{scratch}/sales")
+    assert back.count() == report.count()
+    assert back.exceptAll(report).count() == 0

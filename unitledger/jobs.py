@@ -58,14 +58,27 @@ def _tables(spark: SparkSession, folder: str) -> LedgerTables:
 # Reports ---------------------------------------------------------------------
 
 
-def ageing_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    """The served ageing report, one row per serial, ordered by serial."""
-    return reports.ageing_report(_tables(spark, folder), as_of)
+def _served(report: DataFrame, output: str | None) -> DataFrame:
+    if output is not None:
+        snapshots.write_json_lines(report, output)
+    return report
 
 
-def sales_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    """The ageing report with signed stories, real-sale verdict and purchase-to-sale days."""
-    return reports.sales_report(_tables(spark, folder), as_of)
+def ageing_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, output: str | None = None) -> DataFrame:
+    """The served ageing report, one row per serial, ordered by serial.
+
+    With ``output``, the report is also written there as JSON Lines with NULL
+    fields kept, the form downstream consumers read.
+    """
+    return _served(reports.ageing_report(_tables(spark, folder), as_of), output)
+
+
+def sales_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, output: str | None = None) -> DataFrame:
+    """The ageing report with signed stories, real-sale verdict and purchase-to-sale days.
+
+    With ``output``, the report is also written there as JSON Lines with NULL fields kept.
+    """
+    return _served(reports.sales_report(_tables(spark, folder), as_of), output)
 
 
 def lifecycle_report(spark: SparkSession, folder: str) -> DataFrame:
