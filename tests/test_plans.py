@@ -35,3 +35,36 @@ def test_ageing_scan_reads_only_needed_columns(tables):
     assert scans
     for line in scans:
         assert "posted_at" not in line and "tag:" not in line
+
+
+def unpartitioned_windows(plan: str) -> list:
+    """Window operators with no partition columns (they gather all rows in one task).
+
+    In a window spec, partition columns come first; a spec that starts with an
+    ordering or with the frame has none.
+    """
+    found = []
+    for line in plan.splitlines():
+        if "Window [" not in line:
+            continue
+        for spec in line.split("windowspecdefinition(")[1:]:
+            first = spec.split(",", 1)[0]
+            if " ASC" in first or " DESC" in first or first.startswith("specifiedwindowframe"):
+                found.append(line.strip())
+    return found
+
+
+def test_phase_numbering_has_no_global_window(tables):
+    from unitledger.plans import serials
+
+    plan = plan_text(serials.phase_numbered_movements(tables.movements))
+    assert "Window" in plan
+    assert unpartitioned_windows(plan) == []
+
+
+def test_lifecycle_stories_need_no_window(tables):
+    plan = plan_text(reports.lifecycle_report(tables))
+    assert [line for line in plan.splitlines() if "movements.parquet" in line]
+    # Only the small, size-checked name dictionary is ranked by a global window.
+    for line in unpartitioned_windows(plan):
+        assert "name" in line and "serial_no" not in line
