@@ -162,7 +162,7 @@ class NameCodec:
         self.encoded = masters.count() <= max_rows
         if not self.encoded:
             return
-        dims = code_dimension(masters, aliases)
+        dims = code_dimension(masters, aliases).cache()
         names = (
             dims.select(F.explode(F.array("item_name", "item_group", "parent_group", "alt_group")).alias("name"))
             .where(F.col("name").isNotNull())
