@@ -2,17 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unitledger.llm.language import identify_language, learn_languages
+from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
 
+#: Weights that the sources take in turn.
+SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(key: str, folds: int) -> Column:
+    """A fixed, even split of the rows by the checksum of their key's text."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
+def identify_corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three folds in four."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold("doc_id", 4) == 2
+    profiles = learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.distance")
+
+
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document into sequences of 4,096 tokens; ids are given by their checksum."""
     pieces = pack_documents(read_table(spark, folder, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half corpora takes from each document, sources weighing 3, 1, 2 in turn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    return mixed.select(
+        "doc_id",
+        F.col("mix_size").alias("size"),
+        F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"),
+        (F.col("mix_copies") * F.col("mix_size")).alias("taken"),
+    )
