@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unitledger.llm.jaccard_join import join_near_duplicates
 from unitledger.llm.language import identify_language, learn_languages
 from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
@@ -48,3 +49,8 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
         F.col("mix_target").alias("target"),
         (F.col("mix_copies") * F.col("mix_size")).alias("taken"),
     )
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates each document belongs to, and how many others it is linked to."""
+    return join_near_duplicates(read_table(spark, folder, "documents"))
