@@ -79,7 +79,10 @@ def sketch_texts(runs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def propose_links(least_alike: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare all sketches of a bucket; sorted input has buckets in one piece. Gives one link per set at most."""
+    """Compare all sketches of a bucket; input sorted by path and node has them in one piece.
+
+    Each set is linked to the smallest node it is connected to, so that different runs give equal links.
+    """
 
     def compare(paths: np.ndarray, nodes: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
         left, right = [], []
@@ -236,7 +239,7 @@ def join_near_duplicates(
     proposed = (
         bucket_sets(sets)
         .repartition("path")
-        .sortWithinPartitions("path")
+        .sortWithinPartitions("path", "node")
         .mapInArrow(propose_links(threshold - margin), "left long, right long")
     )
     groups = connected_components(proposed)
