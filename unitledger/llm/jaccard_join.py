@@ -280,3 +280,18 @@ def _confirm(texts: DataFrame, sets: DataFrame, groups: DataFrame, threshold: fl
         .groupBy("root", "first", "second")
         .applyInPandas(verify_links(threshold), "node long, root long, links long")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **join: float) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates, the one with the smallest id.
+
+    Rows with a NULL id all stay. Of rows that repeat both id and text, one stays.
+    """
+    classes = join_near_duplicates(docs, id_column=id_column, text_column=text_column, **join)
+    kept = classes.where("class_id = doc_id").select(F.col("doc_id").alias(id_column)).distinct()
+    once = (
+        docs.join(kept, id_column, "left_semi")
+        .withColumn("kept_text_key", F.xxhash64(text_column))
+        .dropDuplicates([id_column, "kept_text_key"])
+    )
+    return once.select(*docs.columns).union(docs.where(F.col(id_column).isNull()))

@@ -9,6 +9,7 @@ from unitledger.llm.jaccard_join import join_near_duplicates
 from unitledger.llm.language import identify_language, learn_languages
 from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
+from unitledger.llm.passages import shared_passages
 
 #: Weights that the sources take in turn.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -54,3 +55,8 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates each document belongs to, and how many others it is linked to."""
     return join_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document holds as well."""
+    return shared_passages(read_table(spark, folder, "documents"))
