@@ -10,6 +10,7 @@ from unitledger.llm.language import identify_language, learn_languages
 from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
 from unitledger.llm.passages import shared_passages
+from unitledger.llm.top_k import nearest_vectors
 
 #: Weights that the sources take in turn.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -60,3 +61,10 @@ def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that an earlier document holds as well."""
     return shared_passages(read_table(spark, folder, "documents"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product of components in 64ths."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64.0)
+    return found.withColumn("score", F.col("score").cast("long"))
