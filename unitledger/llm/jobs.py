@@ -10,6 +10,8 @@ from unitledger.llm.language import identify_language, learn_languages
 from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
 from unitledger.llm.passages import shared_passages
+from unitledger.llm.quality import learn_quality, score_quality
+from unitledger.llm.token_counts import count_tokens
 from unitledger.llm.top_k import nearest_vectors
 
 #: Weights that the sources take in turn.
@@ -68,3 +70,17 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     found = nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64.0)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def count_corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return count_tokens(read_table(spark, folder, "documents"))
+
+
+def score_corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels of two folds in three."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 3) == 1
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score_quality(F.col("text"), learn_quality(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
