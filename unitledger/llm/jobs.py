@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from unitledger.llm.jaccard_join import join_near_duplicates
 from unitledger.llm.language import identify_language, learn_languages
+from unitledger.llm.licenses import scan_licenses, train_licenses
 from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
 from unitledger.llm.passages import shared_passages
@@ -84,3 +85,8 @@ def score_corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score_quality(F.col("text"), learn_quality(docs, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def scan_corpus_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return scan_licenses(read_table(spark, folder, "documents"), train_licenses())
