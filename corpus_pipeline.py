@@ -20,6 +20,12 @@ from unitledger.session import new_output_path
 
 #: Texts further than this from every language share next to nothing with any of them.
 FOREIGN = 0.9
+#: Texts passed to Python at once; with long texts the usual 10,000 take too much memory.
+TEXTS_AT_ONCE = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Languages are learned from the labels at hand. Without any, all documents stay as they are.
     """
+    bound_batches(spark)
     profiles = learn_languages(docs)
     if not profiles.languages:
         return docs
@@ -37,11 +44,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds as well."""
+    bound_batches(spark)
     cut = cut_passages(docs, shared_passages(docs))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -55,6 +64,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 4,096 tokens."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 

@@ -211,8 +211,8 @@ def join_near_duplicates(
     runs, in lower case, is at least ``threshold``; a shorter text is one run.
     ``links`` counts the other rows a document is linked to, copies included.
     ``class_id`` is the smallest id among all documents connected by links. A NULL
-    text or one without words is a class of its own, as is every NULL id without
-    copies. Repeated rows are copies. An empty table gives an empty result.
+    text or one without words is a class of its own. Rows with a NULL id take part;
+    their class is NULL only if no linked row has an id. Repeated rows are copies. An empty table gives an empty result.
 
     Copies are compared once. Links themselves are never written out: a group of
     near copies gives one row per document however many links it holds.
@@ -269,8 +269,8 @@ def _confirm(texts: DataFrame, sets: DataFrame, groups: DataFrame, threshold: fl
         .join(sets.select("node", "first_id", "copies"), "node")
         .select("node", "root", "copies", "first_id", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     )
-    wanted = members.select(F.col("first_id").alias("id")).distinct()
-    shingles = texts.join(wanted, "id", "left_semi").select("text").mapInArrow(set_of_text, "node long, shingles binary")
+    wanted = members.select("first_id").distinct()
+    shingles = texts.join(wanted, F.col("id").eqNullSafe(F.col("first_id")), "left_semi").select("text").mapInArrow(set_of_text, "node long, shingles binary")
     once = shingles.groupBy("node").agg(F.first("shingles").alias("shingles"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     return (
