@@ -59,16 +59,19 @@ def _tables(spark: SparkSession, folder: str) -> LedgerTables:
 
 
 def _served(report: DataFrame, output: str | None) -> DataFrame:
-    if output is not None:
-        snapshots.write_json_lines(report, output)
-    return report
+    """Write the report as JSON Lines, NULL fields kept, and return the records read back in order."""
+    spark = report.sparkSession
+    path = output or new_output_path(spark, "report-json")
+    snapshots.write_json_lines(report, path)
+    records = spark.read.schema(report.schema).option("timestampNTZFormat", snapshots.NTZ_FORMAT).json(path)
+    return records.orderBy("serial_no")
 
 
 def ageing_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, output: str | None = None) -> DataFrame:
     """The served ageing report, one row per serial, ordered by serial.
 
-    With ``output``, the report is also written there as JSON Lines with NULL
-    fields kept, the form downstream consumers read.
+    It is written as JSON Lines with NULL fields kept, the form downstream
+    consumers read: to ``output``, or to a new folder under spark.checkpoint.dir.
     """
     return _served(reports.ageing_report(_tables(spark, folder), as_of), output)
 
@@ -76,7 +79,7 @@ def ageing_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, ou
 def sales_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, output: str | None = None) -> DataFrame:
     """The ageing report with signed stories, real-sale verdict and purchase-to-sale days.
 
-    With ``output``, the report is also written there as JSON Lines with NULL fields kept.
+    It is written like the ageing report.
     """
     return _served(reports.sales_report(_tables(spark, folder), as_of), output)
 
@@ -101,6 +104,11 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return census.category_counts(_tables(spark, folder).movements)
 
 
+def current_location_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Serials in stock or ignored per location where each unit came in last."""
+    return summaries.current_location_stock(_tables(spark, folder))
+
+
 # Ledger maintenance ------------------------------------------------------------
 
 
@@ -132,14 +140,7 @@ def read_ignore_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_report_json(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
     """Write the ageing report as JSON Lines to a new folder; return the records read back."""
-    report = ageing_report(spark, folder, as_of)
-    path = new_output_path(spark, "ageing-report-json")
-    snapshots.write_json_lines(report, path)
-    return (
-        spark.read.schema(report.schema)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
-        .json(path)
-    )
+    return ageing_report(spark, folder, as_of)
 
 
 def validate_movements(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from unitledger.functions.text import clean_serial
 from unitledger.operators.joins import MAX_BROADCAST_ROWS, broadcast_bounded
+from unitledger.session import shared_folder
 
 GROUP_TYPE = 5
 ITEM_TYPE = 6
@@ -151,9 +152,8 @@ class NameCodec:
 
     The lookup tables hold one row per master code and at most five names per
     master, so the masters row count bounds them. When that bound is within
-    the broadcast limit they are built once, cached (Spark's cache manager
-    reuses them for any later query over the same tables) and broadcast;
-    otherwise names are carried as plain strings through ordinary joins.
+    the broadcast limit they are checkpointed for this one report, so a later
+    report sees the masters of its own time, and broadcast; otherwise names are carried as plain strings through ordinary joins.
     """
 
     def __init__(self, masters: DataFrame, aliases: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
@@ -162,21 +162,22 @@ class NameCodec:
         self.encoded = masters.count() <= max_rows
         if not self.encoded:
             return
-        dims = code_dimension(masters, aliases).cache()
+        shared_folder(masters.sparkSession)
+        dims = code_dimension(masters, aliases).checkpoint()
         names = (
             dims.select(F.explode(F.array("item_name", "item_group", "parent_group", "alt_group")).alias("name"))
             .where(F.col("name").isNotNull())
             .distinct()
         )
         # Bounded by five names per master row (checked above), so one ordered window is fine.
-        dictionary = names.select("name", F.row_number().over(Window.orderBy("name")).alias("rank")).cache()
+        dictionary = names.select("name", F.row_number().over(Window.orderBy("name")).alias("rank")).checkpoint()
         items = dims.select(F.col("code").alias("i_code"), "item_name", "item_group", "parent_group", "alt_group")
         for column in ["item_name", "item_group", "parent_group", "alt_group"]:
             items = self._encode(items, column, dictionary)
         locations = dims.select(F.col("code").alias("l_code"), F.col("item_name").alias("location"))
         self.dictionary = F.broadcast(dictionary)
-        self.items = F.broadcast(items.cache())
-        self.locations = F.broadcast(self._encode(locations, "location", dictionary).cache())
+        self.items = F.broadcast(items.checkpoint())
+        self.locations = F.broadcast(self._encode(locations, "location", dictionary).checkpoint())
 
     @staticmethod
     def _encode(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:

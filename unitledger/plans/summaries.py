@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitledger.functions.text import clean_serial, strip_whitespace
-from unitledger.operators.status import IGNORED, IN_STOCK, NOT_IN_STOCK
+from unitledger.operators.dimensions import location_names
+from unitledger.operators.status import (
+    IGNORED,
+    IN_STOCK,
+    NOT_IN_STOCK,
+    ignore_matches,
+    mark_listed,
+    status_by_balance,
+)
 from unitledger.sources.tables import LedgerTables
 
 QUANTILE_ACCURACY = 10_000
@@ -29,6 +37,31 @@ def stock_by_item(report: DataFrame) -> DataFrame:
     )
 
 
+def current_location_stock(t: LedgerTables) -> DataFrame:
+    """Serials in stock or ignored per location of their last inward movement.
+
+    Outward rows place no unit: both sides of a transfer often share a date. One
+    pass over the ledger keeps a fixed-width row per serial.
+    """
+    arrival = F.struct("moved_at", "movement_id", "location_code")
+    units = (
+        t.movements.where(F.col("serial_no").isNotNull())
+        .groupBy(clean_serial(F.col("serial_no")).alias("serial_no"))
+        .agg(F.sum("qty").alias("net"), F.max(F.when(F.col("qty") > 0, arrival))["location_code"].alias("location_code"))
+        .where(F.col("net") > 0)
+    )
+    status = status_by_balance(F.col("net"), F.col("listed"))
+    placed = mark_listed(units, ignore_matches(t.listed)).withColumn("status", status)
+    counts = placed.groupBy("location_code").agg(
+        F.count(F.when(F.col("status") == IN_STOCK, 1)).alias("in_stock"),
+        F.count(F.when(F.col("status") == IGNORED, 1)).alias("ignored"),
+    )
+    names = location_names(t.masters)
+    return counts.join(names, counts.location_code == names.l_code, "left").select(
+        "location_code", "location", "in_stock", "ignored"
+    )
+
+
 def stock_by_group(report: DataFrame) -> DataFrame:
     """Serials in stock by parent group and item group, with subtotals and a grand total."""
     rolled = report.rollup("parent_group", "item_group").agg(

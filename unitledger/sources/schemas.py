@@ -53,19 +53,18 @@ IGNORE_LINES = T.StructType(
 MOVEMENT_COLUMNS = [f.name for f in MOVEMENTS.fields]
 
 
-def apply_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+def apply_schema(df: DataFrame, schema: T.StructType, columns: dict[str, str] | None = None) -> DataFrame:
     """Cast the declared columns to their types, keep extra columns as they are.
 
-    A declared column missing from the source becomes a typed NULL column, so a
-    narrower upstream extract still yields the full shape.
+    ``columns`` maps our names to the source's where they differ. A declared
+    column that the source lacks is an error, never a column of NULLs.
     """
-    present = set(df.columns)
-    declared = []
-    for field in schema.fields:
-        if field.name in present:
-            declared.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            declared.append(F.lit(None).cast(field.dataType).alias(field.name))
+    columns = columns or {}
+    df = df.withColumnsRenamed({theirs: ours for ours, theirs in columns.items()})
+    missing = [f"{f.name} (as {columns[f.name]})" if f.name in columns else f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"the source lacks the columns {', '.join(missing)}; it has {', '.join(df.columns)}")
+    declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     names = {f.name for f in schema.fields}
     extras = [F.col(c) for c in df.columns if c not in names]
     return df.select(*declared, *extras)

@@ -33,20 +33,30 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ignore_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ignore-list file as stored line by line (``line_no``, ``line``)."""
-    return apply_schema(spark.read.parquet(path), IGNORE_LINES)
+    try:
+        return apply_schema(spark.read.parquet(path), IGNORE_LINES)
+    except AnalysisException as error:
+        return _empty_if_missing(spark, error)
+
+
+def _empty_if_missing(spark: SparkSession, error: AnalysisException) -> DataFrame:
+    """A missing ignore list lists nothing; any other fault is raised."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+    return spark.createDataFrame([], IGNORE_LINES)
 
 
 def read_ignore_text(spark: SparkSession, path: str) -> DataFrame:
     """The ignore list as a plain text file, one serial per line.
 
-    Spark's text reader splits on LF, CRLF and CR. A missing file is an empty
+    Lines end with LF or CRLF; the CR is trimmed with other white space. A missing file is an empty
     list, as the report treats it.
     """
     try:
-        raw = spark.read.text(path)
+        raw = spark.read.option("lineSep", "\n").text(path)
         raw.schema  # resolves the path now, so a missing file is caught here
-    except AnalysisException:
-        return spark.createDataFrame([], IGNORE_LINES)
+    except AnalysisException as error:
+        return _empty_if_missing(spark, error)
     return raw.select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
 
 
