@@ -63,7 +63,7 @@ def _served(report: DataFrame, output: str | None) -> DataFrame:
     spark = report.sparkSession
     path = output or new_output_path(spark, "report-json")
     snapshots.write_json_lines(report, path)
-    records = spark.read.schema(report.schema).option("timestampNTZFormat", snapshots.NTZ_FORMAT).json(path)
+    records = spark.read.schema(report.schema).json(path)
     return records.orderBy("serial_no")
 
 
