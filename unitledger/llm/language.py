@@ -22,7 +22,7 @@ UNKNOWN = "und"
 #: N-grams in a profile, as many for a text as for a language.
 PROFILE_LENGTH = 400
 #: Letters counted at a time, which bounds the memory a long text takes.
-COUNTED_AT_ONCE = 1 << 20
+COUNTED_AT_ONCE = 1 << 18
 SPACE = 32
 #: Bits of a code point; three of them fit one signed 64-bit number.
 BITS = 21

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct chunks a worker remembers; the cache is emptied beyond it, so memory stays bounded.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 100_000
 #: Marks that are a token of their own when they end a word.
 CLOSING_MARKS = frozenset(".,;:!?")
 #: Below this character, lower case and letters mean the same to Python and to the vocabulary.

@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words a worker remembers; emptied beyond it, so memory stays bounded.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
