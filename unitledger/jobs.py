@@ -16,7 +16,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unitledger.operators import dimensions, grid, hierarchy, quality
+from unitledger.operators import dimensions, grid, hierarchy, history, quality
 from unitledger.plans import census, reports, serials, summaries
 from unitledger.session import new_output_path
 from unitledger.sources import snapshots
@@ -328,6 +328,17 @@ def serial_stories(spark: SparkSession, folder: str) -> DataFrame:
     return serials.serial_story_texts(_tables(spark, folder).movements)
 
 
+def serial_story_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each serial's history as one row per movement, for histories of any length."""
+    return history.serial_story_lines(history.serial_rows(_tables(spark, folder).movements))
+
+
+def godown_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's transfers between godowns, those with only one side recorded included."""
+    tables = _tables(spark, folder)
+    return serials.godown_transfers(tables.movements, tables.masters)
+
+
 def serial_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return serials.serial_attributes(_tables(spark, folder))
 

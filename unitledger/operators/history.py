@@ -312,6 +312,18 @@ def phase_numbers(rows: DataFrame) -> DataFrame:
     ).drop("_dated", "_at", "_local", "_offset", "_count")
 
 
+def serial_story_lines(rows: DataFrame) -> DataFrame:
+    """One row per movement with its line of every story; NULL where its date or label is.
+
+    Nothing grows with a serial's history here, so the blank serial spreads over many tasks.
+    """
+    numbered = phase_numbers(rows.select("serial_no", "moved_at", "movement_id", "voucher_type", "qty"))
+    names = {"line_short": "story_short", "line_full": "story_full", "signed_line_short": "signed_story_short"}
+    names |= {"signed_line_full": "signed_story_full", "lifecycle_line": "story"}
+    movement = iso_date(F.col("moved_at")), F.col("voucher_type"), F.col("qty"), F.col("phase_no")
+    return numbered.select("serial_no", "phase_no", *(_line(kind, *movement).alias(name) for name, kind in names.items()))
+
+
 def numbered_story(rows: DataFrame) -> DataFrame:
     """Per serial, lines ``N. label on yyyy-MM-dd`` joined by LF in phase order."""
     return serial_stories(rows, ["story"])

@@ -7,7 +7,7 @@ aggregate a view does not select, so each one runs only the measures it shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitledger.functions.vocabulary import (
@@ -18,6 +18,7 @@ from unitledger.functions.vocabulary import (
     signed_full_label,
     signed_short_label,
 )
+from unitledger.operators.dimensions import broadcast_bounded, location_names
 from unitledger.operators.history import (
     phase_numbers,
     serial_facts,
@@ -134,6 +135,51 @@ def phase_numbered_movements(movements: DataFrame) -> DataFrame:
     return numbered.select("serial_no", "phase_no", "movement_id", "reverse_phase_no")
 
 
+def godown_transfers(movements: DataFrame, masters: DataFrame) -> DataFrame:
+    """Each unit's transfers: its nth departure from a godown with its nth arrival at one.
+
+    A transfer is booked as one movement out and one in, often on the same date.
+    Where one of them is missing, its columns are NULL and ``complete`` is false.
+    Repeated movements count once; stock without a serial cannot be traced.
+    """
+    outward = F.col("qty") < 0
+    legs = (
+        serial_rows(movements)
+        .where((F.col("voucher_type") == 5) & (F.col("qty") != 0) & (F.col("serial_no") != ""))
+        .dropDuplicates(["movement_id"])
+        .select("serial_no", "movement_id", "moved_at", "location_code", outward.alias("outward"))
+    )
+    in_order = Window.partitionBy("serial_no", "outward").orderBy(F.col("moved_at").asc_nulls_first(), "movement_id")
+    columns = ("movement_id", "moved_at", "location_code")
+    left, reached = F.col("outward"), ~F.col("outward")
+    transfers = (
+        legs.withColumn("transfer_no", F.row_number().over(in_order).cast("long"))
+        .groupBy("serial_no", "transfer_no")
+        .agg(
+            *(F.max(F.when(left, F.col(c))).alias(f"out_{c}") for c in columns),
+            *(F.max(F.when(reached, F.col(c))).alias(f"in_{c}") for c in columns),
+        )
+    )
+    names = broadcast_bounded(location_names(masters), masters)
+    origins = names.select(F.col("l_code").alias("out_location_code"), F.col("location").alias("from_location"))
+    goals = names.select(F.col("l_code").alias("in_location_code"), F.col("location").alias("to_location"))
+    return (
+        transfers.join(origins, "out_location_code", "left")
+        .join(goals, "in_location_code", "left")
+        .select(
+            "serial_no",
+            "transfer_no",
+            "out_movement_id",
+            F.col("out_moved_at").alias("sent_at"),
+            "from_location",
+            "in_movement_id",
+            F.col("in_moved_at").alias("received_at"),
+            "to_location",
+            (F.col("out_movement_id").isNotNull() & F.col("in_movement_id").isNotNull()).alias("complete"),
+        )
+    )
+
+
 def movement_labels(movements: DataFrame) -> DataFrame:
     """The voucher vocabulary of each distinct movement."""
     vt, qty = F.col("voucher_type"), F.col("qty")
