@@ -27,6 +27,7 @@ LOG = logging.getLogger(__name__)
 REPORT_DATE = "2024-04-01"
 YEAR_END_CUTOFF = "2022-03-31 23:59:59"
 PERIOD = ("2023-04-01", "2024-04-01")
+SALE_HORIZONS = (30, 90, 180, 365)
 AGE_BANDS = (0, 90, 180, 365, 730)
 DROPDOWN_FILTERS = {"current_stock": ["in stock"], "suspected": ["No"]}
 FILTER_BOX = [("stock", ["in stock"]), ("item", ["zentro"])]
@@ -187,7 +188,7 @@ def serial_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_row_index(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
     """The ageing report with a 1-based row index assigned before any filter."""
-    return grid.with_row_index(ageing_report(spark, folder, as_of), ["serial_no"])
+    return grid.with_row_index(reports.ageing_report(_tables(spark, folder), as_of), ["serial_no"])
 
 
 def report_select_columns(spark: SparkSession, folder: str, visible: list | None = None, titles: bool = False) -> DataFrame:
@@ -215,7 +216,7 @@ def report_page(spark: SparkSession, folder: str, keys: list | None = None, page
 
 
 def report_facets(spark: SparkSession, folder: str, columns: list | None = None) -> DataFrame:
-    return grid.facet_values(ageing_report(spark, folder), columns or FACET_COLUMNS)
+    return grid.facet_values(reports.ageing_report(_tables(spark, folder), REPORT_DATE), columns or FACET_COLUMNS)
 
 
 def report_filtered_totals(
@@ -234,15 +235,15 @@ def stock_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_by_item(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.stock_by_item(ageing_report(spark, folder, as_of))
+    return summaries.stock_by_item(reports.ageing_report(_tables(spark, folder), as_of))
 
 
 def stock_by_group(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.stock_by_group(ageing_report(spark, folder, as_of))
+    return summaries.stock_by_group(reports.ageing_report(_tables(spark, folder), as_of))
 
 
 def ageing_buckets(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, edges=AGE_BANDS) -> DataFrame:
-    return summaries.ageing_buckets(ageing_report(spark, folder, as_of), edges)
+    return summaries.ageing_buckets(reports.ageing_report(_tables(spark, folder), as_of), edges)
 
 
 def monthly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,11 +251,18 @@ def monthly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_actual_sales(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.monthly_actual_sales(sales_report(spark, folder, as_of))
+    return summaries.monthly_actual_sales(reports.sales_report(_tables(spark, folder), as_of))
 
 
 def purchase_to_sale_summary(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.purchase_to_sale_summary(sales_report(spark, folder, as_of))
+    return summaries.purchase_to_sale_summary(reports.sales_report(_tables(spark, folder), as_of))
+
+
+def purchase_cohort_sell_through(
+    spark: SparkSession, folder: str, horizons: tuple[int, ...] = SALE_HORIZONS, as_of: str = REPORT_DATE
+) -> DataFrame:
+    """The share of each month's purchases that was really sold within so many days, per item group."""
+    return summaries.purchase_cohort_sell_through(reports.sales_report(_tables(spark, folder), as_of), horizons)
 
 
 def stock_as_of(spark: SparkSession, folder: str, cutoff: str = YEAR_END_CUTOFF) -> DataFrame:
@@ -283,15 +291,15 @@ def approx_ledger_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.approx_age_quantiles(ageing_report(spark, folder, as_of))
+    return summaries.approx_age_quantiles(reports.ageing_report(_tables(spark, folder), as_of))
 
 
 def approx_purchase_to_sale_quantiles(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.approx_purchase_to_sale_quantiles(sales_report(spark, folder, as_of))
+    return summaries.approx_purchase_to_sale_quantiles(reports.sales_report(_tables(spark, folder), as_of))
 
 
 def oldest_in_stock_serials(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, k: int = 100) -> DataFrame:
-    return summaries.oldest_in_stock_serials(ageing_report(spark, folder, as_of), k)
+    return summaries.oldest_in_stock_serials(reports.ageing_report(_tables(spark, folder), as_of), k)
 
 
 # Dimension and per-serial building blocks ----------------------------------------------

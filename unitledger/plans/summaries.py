@@ -117,6 +117,26 @@ def purchase_to_sale_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def purchase_cohort_sell_through(sales: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
+    """Units bought per month and item group, and how many were really sold within each number of days.
+
+    Unsold units stay in the base. Recent months are not adjusted for having had less time.
+    """
+    sold = (F.col("actual_sale") == "Yes") & F.col("last_sale_date").isNotNull()
+    within = [F.count(F.when(sold & (F.col("days_purchase_to_sale") <= days), 1)) for days in horizons]
+    cohorts = (
+        sales.where(F.col("first_purchase_date").isNotNull())
+        .groupBy(F.date_format("first_purchase_date", "yyyy-MM").alias("cohort"), "item_group")
+        .agg(F.count(F.lit(1)).alias("units"), *(count.alias(f"sold_{i}") for i, count in enumerate(within)))
+    )
+    by_horizon = F.array(
+        *(F.struct(F.lit(days).alias("within_days"), F.col(f"sold_{i}").alias("sold")) for i, days in enumerate(horizons))
+    )
+    return cohorts.select("cohort", "item_group", "units", F.inline(by_horizon)).select(
+        "cohort", "item_group", "within_days", "units", "sold", (F.col("sold") / F.col("units")).alias("sold_share")
+    )
+
+
 def approx_age_quantiles(report: DataFrame) -> DataFrame:
     """Approximate median and upper percentiles of stock age per item group (in stock only)."""
     days = F.col("days_since_start")
