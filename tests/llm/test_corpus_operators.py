@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from unitledger.llm import passages
 from unitledger.llm.jaccard_join import join_near_duplicates
 from unitledger.llm.language import identify_language, learn_languages
 from unitledger.llm.licenses import scan_licenses, train_licenses
@@ -85,20 +86,42 @@ def test_near_duplicates_equal_brute_force(docs, nothing, rows):
     assert join_near_duplicates(nothing).count() == 0
 
 
-def test_shared_passages_are_cut_once(docs, nothing, rows):
-    passages = shared_passages(docs)
-    split = {r[0]: (r[1] or "").lower().split() for r in rows if r[0] is not None}
+def repeated_words(texts):
+    """(doc_id, word number) of all words in a run of 50 that a smaller doc_id holds too."""
+    split = {doc_id: (text or "").lower().split() for doc_id, text in texts.items()}
     first = {}
     for doc_id in sorted(split):
         for i in range(len(split[doc_id]) - 49):
             first.setdefault(tuple(split[doc_id][i : i + 50]), doc_id)
-    want = {(d, w) for d in split for i in range(len(split[d]) - 49) if first[tuple(split[d][i : i + 50])] != d for w in range(i, i + 50)}
-    assert {(r.doc_id, w) for r in passages.collect() for w in range(r.start, r.end)} == want
-    left = {r.doc_id: r.text for r in cut_passages(docs, passages).collect()}
+    return {(d, w) for d in split for i in range(len(split[d]) - 49) if first[tuple(split[d][i : i + 50])] != d for w in range(i, i + 50)}
+
+
+def test_shared_passages_are_cut_once(docs, nothing, rows):
+    spans = shared_passages(docs)
+    want = repeated_words({r[0]: r[1] for r in rows if r[0] is not None})
+    assert {(r.doc_id, w) for r in spans.collect() for w in range(r.start, r.end)} == want
+    left = {r.doc_id: r.text for r in cut_passages(docs, spans).collect()}
     assert left[0] == rows[0][1] and 30 not in left and left[41] is None
     assert shared_passages(nothing).count() == 0
 
 
+def test_pairs_among_many_texts_with_a_common_phrase(spark, monkeypatch):
+    """All texts share 44 words; only those with equal words beside them share a passage."""
+    monkeypatch.setattr(passages, "GROUP", 10)
+    draw = random.Random(5)
+    phrase = words(draw, 44)
+    sides = [words(draw, 20) for _ in range(150)]
+    texts = {}
+    for doc_id in range(400):
+        before, after = draw.choice(sides), draw.choice(sides)
+        texts[doc_id] = " ".join([*words(draw, 10), *before[draw.randrange(20) :], *phrase, *after[: draw.randrange(20)], *words(draw, 10)])
+        if doc_id % 9 == 0:
+            texts[doc_id] = " ".join([*before[:3], *phrase, *after[:3]])
+    found = shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    want = repeated_words(texts)
+    assert want and {(r.doc_id, w) for r in found.collect() for w in range(r.start, r.end)} == want
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, nothing):
     mixed = mix_sources(docs, cycled_weights(docs, (3.0, 1.0, 2.0))).cache()
     taken = mixed.groupBy("source").agg(F.sum(F.col("mix_copies") * F.col("mix_size")).alias("taken"), F.first("mix_target").alias("target"), F.max("mix_size").alias("longest"))

@@ -176,4 +176,5 @@ def identify_language(text: Column, profiles: LanguageProfiles) -> Column:
             rows.append((profiles.languages[best], float(score), float(nearest)))
         return pd.DataFrame(rows, columns=["lang", "score", "distance"])
 
-    return identify(text)
+    # Spark runs a deterministic function again for each filter on its result.
+    return identify.asNondeterministic()(text)

@@ -4,8 +4,8 @@ A suffix array sorts all ends of all texts, so repeated passages become
 neighbours. Here only the suffixes at chosen positions are kept: of every
 ``WINDOW`` runs of ``RUN`` words, the one with the lowest hash. The choice depends
 on the words alone, so a passage of ``PASSAGE`` words or more has a chosen position
-inside it wherever it occurs. Neighbours that begin alike are compared word by
-word to the right and to the left, which gives the ends of the passage.
+inside it wherever it occurs. Neighbours are compared, and what they do not settle
+is extended to the right and to the left, which gives the ends of the passage.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitledger.llm.components import local_roots
 from unitledger.llm.words import mix, word_hashes
 from unitledger.session import shared_folder
 
@@ -90,11 +90,10 @@ def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for identity, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
             words = word_hashes(text.as_py())
-            at, keys = (runs.values.field(i).to_numpy() for i in (0, 1))
+            at, keys, parts = (runs.values.field(i).to_numpy() for i in range(3))
             order = np.argsort(at)
-            at, keys = at[order].astype(np.int64), keys[order]
-            known = at + RUN <= len(words)
-            at, keys = at[known], keys[known]
+            order = order[at[order] + RUN <= len(words)]
+            at, keys, parts = at[order].astype(np.int64), keys[order], parts[order]
             if not len(at):
                 continue
             padded = np.concatenate((np.zeros(SIDE, np.uint32), words.astype(np.uint32) | 1, np.zeros(SIDE, np.uint32)))
@@ -107,73 +106,45 @@ def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(at.astype(np.int32)),
                     pa.array([row.tobytes() for row in right], pa.binary()),
                     pa.array([row.tobytes() for row in left], pa.binary()),
+                    pa.array(parts),
                 ],
-                ["key", "id", "at", "after", "before"],
+                ["key", "id", "at", "after", "before", "parts"],
             )
 
 
-def common_words(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many words from the run outwards are equal; text ends equal nothing."""
-    differ = (one != other) | (one == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), one.shape[1])
-
-
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each suffix with the nearest ones of other documents before and after it.
+    """Compare each suffix of a sorted group with the one before it, in the words on both sides of its run.
 
-    Suffixes connected by passages of PASSAGE words or more are also compared with
-    the one of the smallest id among them. A suffix that shares its passage with a
-    smaller id comes back with the passage's extent and that id. Others keep theirs;
-    they come back only if their key was dealt to several groups, to be compared again.
+    A suffix that equals one of a smaller id comes back with its extent and that id:
+    nothing longer can be found for it. Of equal suffixes the first stays open. It
+    comes back to be matched in part, unless all suffixes with its run were equal.
     """
+    no_words = pa.scalar(None, pa.binary())
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         key, part, ids, at = (rows.column(i).to_numpy() for i in range(4))
-        sides = [np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint32).reshape(-1, SIDE) for i in (4, 5)]
-        count = len(key)
-        index = np.arange(count)
-        starts = np.concatenate(([True], (ids[1:] != ids[:-1]) | (key[1:] != key[:-1]) | (part[1:] != part[:-1])))
-        other = np.maximum.accumulate(np.where(starts, index, 0)) - 1
-        ends = np.concatenate((starts[1:], [True]))[::-1]
-        later = count - (np.maximum.accumulate(np.where(ends, index, 0)))[::-1]
-        extent = [np.zeros(count, np.int64), np.zeros(count, np.int64)]
-        first = ids.copy()
-
-        def match(own: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            after, before = (common_words(side[own], side[near]) for side in sides)
-            shared = after + before + RUN >= PASSAGE
-            repeats = shared & (ids[near] < ids[own])
-            for reach, words in zip(extent, (before, after), strict=True):
-                np.maximum.at(reach, own[repeats], words[repeats])
-            np.minimum.at(first, own[repeats], ids[near[repeats]])
-            return own[shared], near[shared]
-
-        links = []
-        for neighbour in (other, later):
-            own = np.flatnonzero((neighbour >= 0) & (neighbour < count))
-            near = neighbour[own]
-            same = (key[own] == key[near]) & (part[own] == part[near])
-            links.append(match(own[same], near[same]))
-        roots = local_roots(count, *(np.concatenate(x) for x in zip(*links, strict=True)))
-        by_id = np.lexsort((-ids, roots))
-        earliest = np.zeros(count, np.int64)
-        earliest[roots[by_id]] = by_id
-        match(index, earliest[roots])
-        again = ids == first
-        parts = rows.column(6).to_numpy()
-        out = np.flatnonzero(~again | (parts > 1))
-        taken = rows.take(pa.array(out))
-        blank = pa.array(again[out] == 0)
+        after, before = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint32).reshape(-1, SIDE) for i in (4, 5))
+        edge = np.ones(1, bool)
+        group_starts = np.concatenate((edge, (key[1:] != key[:-1]) | (part[1:] != part[:-1])))
+        differs = np.concatenate((edge, (after[1:] != after[:-1]).any(axis=1) | (before[1:] != before[:-1]).any(axis=1)))
+        starts = group_starts | differs
+        first = ids[np.maximum.accumulate(np.where(starts, np.arange(len(key)), 0))]
+        group = np.cumsum(group_starts) - 1
+        several = (np.bincount(group, weights=starts) > 1)[group] | (rows.column(6).to_numpy() > 1)
+        stays = (ids == first) & several
+        out = np.flatnonzero((ids != first) | stays)
+        stays = stays[out]
+        words = [pc.if_else(pa.array(stays), rows.column(i).take(pa.array(out)), no_words).combine_chunks() for i in (4, 5)]
         return pa.RecordBatch.from_arrays(
             [
                 *(pa.array(x[out]) for x in (key, ids, at)),
-                *(pa.array(taken.column(i).to_pylist(), pa.binary(), mask=blank.to_numpy(zero_copy_only=False)) for i in (4, 5)),
-                pa.array((at - extent[0])[out].astype(np.int32)),
-                pa.array((at + RUN + extent[1])[out].astype(np.int32)),
+                *words,
+                pa.array((at - (before != 0).sum(axis=1))[out].astype(np.int32)),
+                pa.array((at + RUN + (after != 0).sum(axis=1))[out].astype(np.int32)),
                 pa.array(first[out]),
-                pa.array(again[out]),
+                pa.array(stays),
             ],
-            ["key", "id", "at", "after", "before", "start", "end", "first_id", "keeps"],
+            ["key", "id", "at", "after", "before", "start", "end", "first_id", "open"],
         )
 
     kept = None
@@ -200,48 +171,56 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows with a NULL id or text, or under 50 words, have none; rows that repeat an
     id count as the same document. An empty table gives an empty result.
 
-    A beginning that very many documents share is compared in groups, and what
-    they keep is compared again. For that it is split by the words next to it: two
-    passages of 50 words around one run of 25 agree in the nearest 13 on one side.
-    This ends when a round no longer halves what is kept.
+    A run that very many documents hold is compared in groups of about ``GROUP``.
+    What no neighbour equals on both sides is matched by each way a passage can lie
+    around its run, across all groups, so every shared passage is found.
     """
     shared_folder(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).dropna()
     runs = texts.mapInArrow(choose, "id long, at int, key long").checkpoint()
     repeated = runs.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("rows"))
     repeated = repeated.where("low < high").select("key", parts_of(F.col("rows")).alias("parts"))
-    by_text = runs.join(repeated, "key").groupBy("id").agg(F.collect_list(F.struct("at", "key")).alias("runs"))
+    by_text = runs.join(repeated, "key").groupBy("id").agg(F.collect_list(F.struct("at", "key", "parts")).alias("runs"))
     sides = texts.join(by_text, "id").select("id", "text", "runs")
-    suffixes = sides.mapInArrow(surround, "key long, id long, at int, after binary, before binary").join(repeated, "key")
-    found, before = None, None
-    while True:
-        part = F.pmod(F.xxhash64("id"), "parts").alias("part")
-        compared = (
-            suffixes.select("key", part, "id", "at", "after", "before", "parts")
-            .repartition("key", "part")
-            .sortWithinPartitions("key", "part", "after", "before", "id")
-            .mapInArrow(
-                compare_neighbours,
-                "key long, id long, at int, after binary, before binary, start int, end int, first_id long, keeps boolean",
-            )
-            .checkpoint()
+    suffixes = sides.mapInArrow(surround, "key long, id long, at int, after binary, before binary, parts long")
+    compared = (
+        suffixes.select("key", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "at", "after", "before", "parts")
+        .repartition("key", "part")
+        .sortWithinPartitions("key", "part", "after", "before", "id")
+        .mapInArrow(
+            compare_neighbours,
+            "key long, id long, at int, after binary, before binary, start int, end int, first_id long, open boolean",
         )
-        spans = compared.where("not keeps").select("id", "start", "end", "first_id")
-        found = spans if found is None else found.union(spans)
-        keepers = compared.where("keeps").select("key", "id", "at", "after", "before")
-        count = keepers.count()
-        if not count or (before and count > before / 2):
-            break
-        if before is None:
-            half = F.lit(4 * (SIDE // 2 + 1))
-            sides = F.array(*(F.xxhash64("key", F.lit(side), F.substring(side, F.lit(1), half)) for side in ("after", "before")))
-            keepers = keepers.withColumn("key", F.explode(sides))
-            count *= 2
-        before = count
-        suffixes = keepers.join(keepers.groupBy("key").agg(parts_of(F.count("*")).alias("parts")), "key")
+        .checkpoint()
+    )
+    found = compared.where("not open").select("id", "start", "end", "first_id")
+    found = found.union(extend_matches(compared.where("open")))
     return merge_spans(found).withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
 
 
+def extend_matches(suffixes: DataFrame) -> DataFrame:
+    """(id, start, end, first_id) of passages that suffixes share with the smallest id, however many share a run.
+
+    A passage of ``PASSAGE`` words can lie around its run in ``SIDE`` + 1 ways. For
+    each way the words are one hash, so equal passages meet without comparing pairs.
+    """
+    ways = []
+    for after in range(SIDE + 1):
+        sides = [("after", after), ("before", SIDE - after)]
+        words = [F.substring(side, F.lit(1), F.lit(4 * count)) for side, count in sides]
+        outermost = [F.substring(side, F.lit(4 * count - 3), F.lit(4)) for side, count in sides if count]
+        inside = F.array_position(F.array(*outermost), F.lit(bytes(4))) == 0
+        ways.append(F.when(inside, F.struct(F.lit(after).alias("words"), F.xxhash64("key", F.lit(after), *words).alias("passage"))))
+    placed = suffixes.select("id", "at", F.explode(F.array_compact(F.array(*ways))).alias("way")).select("id", "at", "way.*")
+    firsts = placed.groupBy("passage").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    return placed.join(firsts, "passage").where("id > first_id").select(
+        "id",
+        (F.col("at") + F.col("words") - SIDE).alias("start"),
+        (F.col("at") + F.col("words") + RUN).alias("end"),
+        "first_id",
+    )
+
+
 def parts_of(rows: Column) -> Column:
     return F.ceil(rows / GROUP)
 
@@ -271,9 +250,10 @@ def cut_passages(
     """
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, passages: pd.Series) -> pd.Series:
+    def cut_once(texts: pd.Series, passages: pd.Series) -> pd.Series:
         return pd.Series([None if text is None else cut_words(text, spans) for text, spans in zip(texts, passages, strict=True)])
 
+    cut = cut_once.asNondeterministic()  # keeps the filter below from running it a second time
     spans = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cut_spans")
     )
