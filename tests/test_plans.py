@@ -2,7 +2,7 @@
 
 import pytest
 
-from unitledger.plans import reports
+from unitledger.plans import reports, summaries
 from unitledger.sources.tables import LedgerTables
 
 
@@ -68,3 +68,8 @@ def test_lifecycle_stories_need_no_window(tables):
     # Only the small, size-checked name dictionary is ranked by a global window.
     for line in unpartitioned_windows(plan):
         assert "name" in line and "serial_no" not in line
+
+
+def test_summaries_of_the_report_do_not_sort_it(tables):
+    plan = plan_text(summaries.stock_by_group(reports.ageing_rows(tables, "2024-04-01")))
+    assert "rangepartitioning" not in plan

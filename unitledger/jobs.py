@@ -13,8 +13,10 @@ written table read back, which also cuts the lineage of what follows.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unitledger.operators import dimensions, grid, hierarchy, history, quality
 from unitledger.plans import census, reports, serials, summaries
@@ -188,7 +190,7 @@ def serial_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_row_index(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
     """The ageing report with a 1-based row index assigned before any filter."""
-    return grid.with_row_index(reports.ageing_report(_tables(spark, folder), as_of), ["serial_no"])
+    return grid.with_row_index(reports.ageing_rows(_tables(spark, folder), as_of), ["serial_no"])
 
 
 def report_select_columns(spark: SparkSession, folder: str, visible: list | None = None, titles: bool = False) -> DataFrame:
@@ -212,17 +214,30 @@ def report_sort(spark: SparkSession, folder: str, keys: list | None = None) -> D
 
 
 def report_page(spark: SparkSession, folder: str, keys: list | None = None, page: int = 2, size: int = 100) -> DataFrame:
-    return grid.paginate(report_sort(spark, folder, PAGE_KEYS if keys is None else keys), page, size)
+    """One page of the sorted report.
+
+    Only serials and sort keys are numbered; the report is then built for the page's serials.
+    """
+    keys = PAGE_KEYS if keys is None else keys
+    t = _tables(spark, folder)
+    narrow = {"serial_no", *(name for name, _ in keys if name != "row_index")}
+    indexed = grid.with_row_index(reports.ageing_rows(t, REPORT_DATE).select(*sorted(narrow)), ["serial_no"])
+    places = grid.paginate(grid.sort_rows(indexed, keys), page, size).select("sort_position", "row_index", "serial_no")
+    if size != -1:
+        places = F.broadcast(places)  # one page, at most the largest of grid.PAGE_SIZES
+    rows = reports.ageing_rows(replace(t, movements=snapshots.select_serials(t.movements, places)), REPORT_DATE)
+    return rows.join(places, "serial_no").select("sort_position", "row_index", *rows.columns).orderBy("sort_position")
 
 
 def report_facets(spark: SparkSession, folder: str, columns: list | None = None) -> DataFrame:
-    return grid.facet_values(reports.ageing_report(_tables(spark, folder), REPORT_DATE), columns or FACET_COLUMNS)
+    return grid.facet_values(reports.ageing_rows(_tables(spark, folder), REPORT_DATE), columns or FACET_COLUMNS)
 
 
 def report_filtered_totals(
     spark: SparkSession, folder: str, filters: dict | None = None, columns: list | None = None
 ) -> DataFrame:
-    kept = report_exact_filter(spark, folder, TOTAL_FILTERS if filters is None else filters)
+    rows = reports.ageing_rows(_tables(spark, folder), REPORT_DATE)
+    kept = grid.filter_exact_any(rows, TOTAL_FILTERS if filters is None else filters)
     return grid.filtered_totals(kept, columns or TOTAL_COLUMNS)
 
 
@@ -235,15 +250,15 @@ def stock_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_by_item(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.stock_by_item(reports.ageing_report(_tables(spark, folder), as_of))
+    return summaries.stock_by_item(reports.ageing_rows(_tables(spark, folder), as_of))
 
 
 def stock_by_group(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.stock_by_group(reports.ageing_report(_tables(spark, folder), as_of))
+    return summaries.stock_by_group(reports.ageing_rows(_tables(spark, folder), as_of))
 
 
 def ageing_buckets(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, edges=AGE_BANDS) -> DataFrame:
-    return summaries.ageing_buckets(reports.ageing_report(_tables(spark, folder), as_of), edges)
+    return summaries.ageing_buckets(reports.ageing_rows(_tables(spark, folder), as_of), edges)
 
 
 def monthly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,18 +266,18 @@ def monthly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_actual_sales(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.monthly_actual_sales(reports.sales_report(_tables(spark, folder), as_of))
+    return summaries.monthly_actual_sales(reports.sales_rows(_tables(spark, folder), as_of))
 
 
 def purchase_to_sale_summary(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.purchase_to_sale_summary(reports.sales_report(_tables(spark, folder), as_of))
+    return summaries.purchase_to_sale_summary(reports.sales_rows(_tables(spark, folder), as_of))
 
 
 def purchase_cohort_sell_through(
     spark: SparkSession, folder: str, horizons: tuple[int, ...] = SALE_HORIZONS, as_of: str = REPORT_DATE
 ) -> DataFrame:
     """The share of each month's purchases that was really sold within so many days, per item group."""
-    return summaries.purchase_cohort_sell_through(reports.sales_report(_tables(spark, folder), as_of), horizons)
+    return summaries.purchase_cohort_sell_through(reports.sales_rows(_tables(spark, folder), as_of), horizons)
 
 
 def stock_as_of(spark: SparkSession, folder: str, cutoff: str = YEAR_END_CUTOFF) -> DataFrame:
@@ -291,15 +306,15 @@ def approx_ledger_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.approx_age_quantiles(reports.ageing_report(_tables(spark, folder), as_of))
+    return summaries.approx_age_quantiles(reports.ageing_rows(_tables(spark, folder), as_of))
 
 
 def approx_purchase_to_sale_quantiles(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    return summaries.approx_purchase_to_sale_quantiles(reports.sales_report(_tables(spark, folder), as_of))
+    return summaries.approx_purchase_to_sale_quantiles(reports.sales_rows(_tables(spark, folder), as_of))
 
 
 def oldest_in_stock_serials(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, k: int = 100) -> DataFrame:
-    return summaries.oldest_in_stock_serials(reports.ageing_report(_tables(spark, folder), as_of), k)
+    return summaries.oldest_in_stock_serials(reports.ageing_rows(_tables(spark, folder), as_of), k)
 
 
 # Dimension and per-serial building blocks ----------------------------------------------

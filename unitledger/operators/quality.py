@@ -48,15 +48,10 @@ def validate_movements(movements: DataFrame, masters: DataFrame) -> DataFrame:
         "orphan_item": F.col("_item_found").isNull(),
         "orphan_location": F.col("_loc_found").isNull(),
     }
-    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
-    per_row = m.select("movement_id", F.array_compact(flags).alias("_rules"))
-    per_movement = per_row.groupBy("movement_id").agg(
-        F.count(F.lit(1)).alias("_copies"), F.array_distinct(F.flatten(F.collect_list("_rules"))).alias("_rules")
-    )
-    all_rules = F.when(
-        F.col("_copies") > 1, F.array_union(F.col("_rules"), F.array(F.lit("repeated_row")))
-    ).otherwise(F.col("_rules"))
-    return per_movement.select("movement_id", F.explode(all_rules).alias("rule"))
+    broken = [F.bool_or(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()]
+    per_movement = m.groupBy("movement_id").agg(*broken, (F.count(F.lit(1)) > 1).alias("repeated_row"))
+    names = F.array(*[F.when(F.col(name), F.lit(name)) for name in [*rules, "repeated_row"]])
+    return per_movement.select("movement_id", F.explode(F.array_compact(names)).alias("rule"))
 
 
 def repeated_movements(movements: DataFrame) -> DataFrame:

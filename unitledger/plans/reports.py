@@ -92,11 +92,16 @@ def _ageing_columns(as_of, status, short: str = "story_short", full: str = "stor
     ]
 
 
-def ageing_report(t: LedgerTables, as_of) -> DataFrame:
-    """The served ageing report: names, age, dated stories, stock status, suspicion; by serial."""
+def ageing_rows(t: LedgerTables, as_of) -> DataFrame:
+    """The rows of the ageing report in no order, for summaries and for sorts of their own."""
     facts = mark_listed(named_serial_facts(t), ignore_matches(t.listed))
     status = status_by_balance(F.col("net_qty"), F.col("listed"))
-    return facts.select(*_ageing_columns(as_of, status)).orderBy("serial_no")
+    return facts.select(*_ageing_columns(as_of, status))
+
+
+def ageing_report(t: LedgerTables, as_of) -> DataFrame:
+    """The served ageing report: names, age, dated stories, stock status, suspicion; by serial."""
+    return ageing_rows(t, as_of).orderBy("serial_no")
 
 
 def ageing_report_excluding_listed(t: LedgerTables, as_of) -> DataFrame:
@@ -116,6 +121,11 @@ def defect_aware_ageing_report(t: LedgerTables, as_of) -> DataFrame:
 
 def sales_report(t: LedgerTables, as_of, missing: int | None = MISSING_SPAN) -> DataFrame:
     """The ageing report with signed stories, the real-sale verdict and purchase-to-sale days."""
+    return sales_rows(t, as_of, missing).orderBy("serial_no")
+
+
+def sales_rows(t: LedgerTables, as_of, missing: int | None = MISSING_SPAN) -> DataFrame:
+    """The rows of the sales report in no order."""
     facts = mark_listed(named_serial_facts(t, SIGNED_STORY_KINDS), ignore_matches(t.listed))
     status = status_by_balance(F.col("net_qty"), F.col("listed"))
     verdict = actual_sale(
@@ -128,7 +138,7 @@ def sales_report(t: LedgerTables, as_of, missing: int | None = MISSING_SPAN) ->
         "first_purchase_date",
         "last_sale_date",
         span.alias("days_purchase_to_sale"),
-    ).orderBy("serial_no")
+    )
 
 
 def lifecycle_report(t: LedgerTables) -> DataFrame:
