@@ -122,6 +122,19 @@ def test_pairs_among_many_texts_with_a_common_phrase(spark, monkeypatch):
     assert want and {(r.doc_id, w) for r in found.collect() for w in range(r.start, r.end)} == want
 
 
+def test_passages_with_stretches_of_one_word(spark, monkeypatch):
+    """Repeated words of any length, alone or beside other text, are found whole."""
+    monkeypatch.setattr(passages, "GROUP", 10)
+    draw = random.Random(8)
+    parts = [words(draw, 30) for _ in range(6)]
+    texts = {i: " ".join(w for _ in range(5) for w in [*draw.choice(parts)[: draw.randrange(31)], *[draw.choice("uvw")] * draw.randrange(140)]) for i in range(150)}
+    texts |= {200 + i: " ".join(w for w in "klmnopqr" for _ in range(290)) for i in range(2)}
+    found = shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    want = repeated_words(texts)
+    assert sum(d == 201 for d, _ in want) == 2320
+    assert {(r.doc_id, w) for r in found.collect() for w in range(r.start, r.end)} == want
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, nothing):
     mixed = mix_sources(docs, cycled_weights(docs, (3.0, 1.0, 2.0))).cache()
     taken = mixed.groupBy("source").agg(F.sum(F.col("mix_copies") * F.col("mix_size")).alias("taken"), F.first("mix_target").alias("target"), F.max("mix_size").alias("longest"))

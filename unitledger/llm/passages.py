@@ -53,16 +53,23 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def chosen_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the runs that are lowest in some window; of equal runs in a row, the first."""
+    """Positions and hashes of the runs that are lowest in some window.
+
+    Runs in a row are equal only where one word repeats. Of those the first, the last
+    and every ``RUN``-th between them are kept. The first and the last lie alike in all
+    texts that share an end of the stretch; the others reach every word between.
+    """
     if len(words) < PASSAGE:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = run_hashes(words)
     lowest = sliding(hashes, WINDOW, np.minimum)
     edge = np.zeros(WINDOW - 1, np.uint64)
     highest = sliding(np.concatenate((edge, lowest, edge)), WINDOW, np.maximum)
-    chosen = hashes == highest
-    chosen[1:] &= hashes[1:] != hashes[:-1]
-    at = np.flatnonzero(chosen)
+    at = np.flatnonzero(hashes == highest)
+    changes = (np.diff(at) > 1) | (hashes[at[1:]] != hashes[at[:-1]])
+    first, last = np.append(True, changes), np.append(changes, True)
+    since = at - np.maximum.accumulate(np.where(first, at, 0))
+    at = at[first | last | (since % RUN == 0)]
     return at, hashes[at]
 
 
