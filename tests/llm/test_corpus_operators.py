@@ -202,6 +202,23 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.paragraph, r.license) for r in found} == {(1, 1, "MIT"), (4, 0, "CC-BY-NC-4.0")}
 
 
+def test_license_notices_over_several_lines(spark):
+    """Usual file headers, wrapped as they are in source files."""
+    headers = {
+        "BSD-3-Clause": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License.",
+        "GPL-2.0": " * This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU General Public License\n * as published by the Free Software Foundation; either version 2\n * of the License, or (at your option) any later version.",
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    }
+    made = [(name, f"We tell a story first.\n{text}\nThe story goes on.\n\nAll rights reserved.") for name, text in headers.items()]
+    parted = headers["BSD-3-Clause"].replace("\n", "\n\n")
+    found = scan_licenses(spark.createDataFrame([*made, ("parted", parted)], "doc_id string, text string"), train_licenses()).collect()
+    want = {(name, 1, name) for name in headers} | {(name, text.count("\n"), "proprietary") for name, text in made}
+    assert {(r.doc_id, r.paragraph, r.license) for r in found} == want and len(found) == len(want)
+
+
 def test_quality_of_unseen_texts(spark):
     # Invented text; the bad half is made to look like shouting.
     draw = random.Random(6)

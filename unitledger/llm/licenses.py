@@ -1,9 +1,9 @@
 """Find licence notices in documents with a small trained classifier, confirmed by templates.
 
-Every paragraph is described by its runs of one to three words, as far as they
-occur in known notices. Logistic regression over these names the licence family
-or none. A paragraph is reported only if it also repeats enough of a template of
-the family it was given.
+A paragraph is one line, or several in a row over which a notice is wrapped. It is
+described by its runs of one to three words, as far as they occur in known notices.
+Logistic regression over these names the licence family or none. A paragraph is
+reported only if it also repeats enough of a template of the family it was given.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 
 #: Usual notices and opening words of common licences.
 TEMPLATES = {
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -35,14 +40,53 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC-BY-SA-4.0": [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-SA 4.0.",
+    ],
+    "CC0-1.0": [
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    "EPL-2.0": [
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
     ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "Released under the zlib License.",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+    ],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part may be reproduced without permission."],
 }
 NONE = "none"
@@ -64,6 +108,25 @@ def longest_runs(paragraph: str) -> set[tuple[str, ...]]:
     return {run for run in word_runs(paragraph) if len(run) == LONGEST_RUN}
 
 
+TEMPLATE_RUNS = {family: [longest_runs(text) for text in texts] for family, texts in TEMPLATES.items()}
+NOTICE_RUNS = {run for templates in TEMPLATE_RUNS.values() for runs in templates for run in runs}
+#: Words between the first and the last line of a notice: twice those of the longest template.
+MOST_BETWEEN = 2 * max(len(WORD.findall(text)) for texts in TEMPLATES.values() for text in texts)
+
+
+def lines_near_notices(lines: list[list[str]]) -> list[range]:
+    """Lines in a row that all hold words of a template's run; runs go on over line ends, but not over empty lines."""
+    words = [(word, number) for number, line in enumerate(lines) for word in line or [""]]
+    near = []
+    for (one, first), (two, _), (three, last) in zip(words, words[1:], words[2:], strict=False):
+        if (one, two, three) in NOTICE_RUNS:
+            if near and first <= near[-1].stop:
+                near[-1] = range(near[-1].start, last + 1)
+            else:
+                near.append(range(first, last + 1))
+    return near
+
+
 @dataclass
 class LicenseModel:
     families: list[str]
@@ -81,8 +144,8 @@ class LicenseModel:
         raw = np.exp(raw - raw.max())
         return raw / raw.sum()
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """(family, probability, share of the closest template repeated) or None."""
+    def classify(self, paragraph: str) -> tuple[int, str, float, float] | None:
+        """(runs of a template repeated, family, probability, share of the closest template repeated) or None."""
         chances = self.probabilities(paragraph)
         if chances is None:
             return None
@@ -91,8 +154,36 @@ class LicenseModel:
         if family == NONE or chances[best] < self.least:
             return None
         runs = longest_runs(paragraph)
-        repeated = max(len(runs & wanted) / len(wanted) for wanted in map(longest_runs, TEMPLATES[family]))
-        return (family, float(chances[best]), repeated) if repeated >= REPEATED else None
+        shares = [(len(runs & wanted) / len(wanted), len(runs & wanted)) for wanted in TEMPLATE_RUNS[family]]
+        most = max((count for share, count in shares if share >= REPEATED), default=0)
+        return (most, family, float(chances[best]), max(shares)[0]) if most else None
+
+    def notices(self, text: str) -> list[tuple[int, str, float, float]]:
+        """(first line, family, probability, share repeated) of each notice.
+
+        Of paragraphs that overlap, the one that repeats most counts; of equal ones, the shortest.
+        """
+        lines = [WORD.findall(line) for line in text.lower().split("\n")]
+        classify = cache(self.classify)  # the same line may fill a text
+        found = []
+        for near in lines_near_notices(lines):
+            for first in near:
+                words, between = [], 0
+                for last in range(first, near.stop):
+                    words += lines[last]
+                    result = classify(" ".join(words))
+                    if result:
+                        found.append((-result[0], last - first, first, result[1:]))
+                    between += len(lines[last]) if last > first else 0
+                    if between > MOST_BETWEEN:
+                        break
+        taken: set[int] = set()
+        kept = []
+        for _, more, first, result in sorted(found):
+            if taken.isdisjoint(range(first, first + more + 1)):
+                taken.update(range(first, first + more + 1))
+                kept.append((first, *result))
+        return sorted(kept)
 
 
 def train_licenses(seed: int = 5, steps: int = 400) -> LicenseModel:
@@ -138,7 +229,8 @@ def train_licenses(seed: int = 5, steps: int = 400) -> LicenseModel:
 def scan_licenses(docs: DataFrame, model: LicenseModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, paragraph, license, probability, repeated): one row for each licence notice.
 
-    Paragraphs are the lines of a text, numbered from 0. A NULL or empty text has
+    ``paragraph`` is the line on which the notice begins, numbered from 0. A notice may
+    go on over several lines, but not over an empty one. A NULL or empty text has
     none; repeated rows give repeated findings; an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column))
@@ -147,10 +239,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, id_column: str = "doc_id
         for batch in batches:
             found = []
             for row, text in enumerate(batch.column(1)):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    result = model.classify(line)
-                    if result:
-                        found.append((row, number, *result))
+                found += [(row, *notice) for notice in model.notices(text.as_py() or "")]
             columns = list(zip(*found, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [
