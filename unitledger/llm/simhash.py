@@ -65,6 +65,11 @@ def likeness(one: Column, other: Column) -> Column:
 def near_fingerprints(prints: DataFrame, radius: int = 7, column: str = "fingerprint") -> DataFrame:
     """(left, right, distance) for all pairs of different fingerprints that differ in at most ``radius`` bits.
 
+    This finds texts that are almost equal, not all that are alike. Of texts that share
+    99 % of their runs of words (Jaccard similarity), a radius of 7 finds about half and
+    15 nearly all; at 95 % it is none and one in seven, and at 80 % none with either.
+    ``jaccard_join`` finds all pairs from 80 % on.
+
     Equal fingerprints are compared once; join the result to the documents by
     fingerprint. ``radius`` + 1 must divide the fingerprint's digits: 1, 3, 7 or 15.
     Large blocks are split by Spark's handling of skewed joins. NULL
