@@ -1,7 +1,9 @@
 """Corpus operators against brute force, round trips and held-out rows, on small invented texts."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,7 +19,7 @@ from unitledger.llm.packing import pack_documents
 from unitledger.llm.passages import cut_passages, shared_passages
 from unitledger.llm.quality import learn_quality, score_quality
 from unitledger.llm.simhash import fingerprint, near_fingerprints
-from unitledger.llm.token_counts import WORD_START, WordTrie, count_tokens
+from unitledger.llm.token_counts import GAIN, WORD_START, WordTrie, count_tokens, first_scores, learn_scores
 from unitledger.llm.tokens import default_vocabulary
 from unitledger.llm.top_k import nearest_vectors
 
@@ -196,6 +198,25 @@ def test_trie_counts_equal_plain_segmentation(docs, nothing):
     assert counted[40].tokens == 0 and counted[41].words == 0 and count_tokens(nothing).count() == 0
 
 
+def test_piece_scores_follow_the_texts(spark):
+    """Scores are those of the pieces that the words are cut into, and differ with the texts."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    made = {"harbour lights": 300, "harbours": 50, "unlit harbour": 7, "梦 ң": 2}
+    scores = learn_scores(spark.createDataFrame([(text,) for text, times in made.items() for _ in range(times)] + [(None,)], "text string"), vocabulary)
+    assert scores.keys() == first_scores(vocabulary).keys() and abs(sum(map(math.exp, scores.values())) - 1) < 1e-9
+    trie, counts = WordTrie(scores), Counter()
+    for text, times in made.items():
+        for word in text.split():
+            pieces = list(trie.pieces(WORD_START + word))
+            assert "".join(reversed(pieces)) == WORD_START + word and len(pieces) == trie.count(WORD_START + word)
+            for piece in pieces:
+                counts[piece] += times
+    total = sum(counts.values()) + len(scores)
+    again = {piece: math.log((counts[piece] + 1) / total) for piece in scores}
+    now, then = (sum((counts[p] + 1) * s[p] for p in scores) for s in (again, scores))
+    assert now - then <= -GAIN * now and max(scores, key=scores.get) in counts
+
+
 def test_license_notices(spark):
     made = [(1, "text\nReleased under the MIT License."), (2, "we sing under a license to be free"), (3, None), (4, "Licensed under CC BY-NC 4.0.")]
     found = scan_licenses(spark.createDataFrame(made, "doc_id long, text string"), train_licenses()).collect()

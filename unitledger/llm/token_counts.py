@@ -3,13 +3,18 @@
 The best segmentation of a word builds on that of its beginnings. Distinct words
 are therefore inserted in a trie, whose nodes keep the best score and token count
 of the letters up to them. A beginning is scored once for all words that share it.
+
+The pieces come from a vocabulary file, their probabilities from the texts: all
+distinct words are segmented, the pieces counted, and both repeated with the new
+probabilities until the segmentations hardly become likelier.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,15 +22,18 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitledger.session import shared_folder
+
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 #: Trie nodes a worker keeps; it starts a new trie beyond that, so memory stays bounded.
 NODES = 1_000_000
+#: Estimation ends when a round makes the texts likelier by no more than this share of their log probability.
+GAIN = 0.001
 
 
-@lru_cache(maxsize=2)
-def piece_scores(path: str) -> dict[str, float]:
-    """Log probabilities of the vocabulary's pieces, which lie in order of merging, by Zipf's law."""
+def first_scores(path: str) -> dict[str, float]:
+    """Log probabilities to start from: Zipf's law over the vocabulary's pieces, which lie in order of merging."""
     pieces = sentencepiece.SentencePieceProcessor(model_file=path)
     ordinary = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size()) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
     total = math.log(sum(1 / rank for rank in range(1, len(ordinary) + 1)))
@@ -33,7 +41,7 @@ def piece_scores(path: str) -> dict[str, float]:
 
 
 class WordTrie:
-    """Node: (best score, its tokens, children). The word so far is on the path to it."""
+    """Node: (best score, its tokens, children, start of its last token). The word so far is on the path to it."""
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
@@ -43,15 +51,28 @@ class WordTrie:
         self.clear()
 
     def clear(self) -> None:
-        self.root: tuple[float, int, dict] = (0.0, 0, {})
+        self.root: tuple[float, int, dict, int] = (0.0, 0, {}, 0)
         self.nodes = 0
         self.counts.clear()
 
     def count(self, word: str) -> int:
         """Tokens of the best segmentation; of equally good ones, the fewest."""
         known = self.counts.get(word)
-        if known is not None:
-            return known
+        if known is None:
+            known = self.path(word)[-1][1]
+            self.counts[word] = known
+        return known
+
+    def pieces(self, word: str) -> Iterator[str]:
+        """The tokens of the best segmentation, last one first."""
+        path, end = self.path(word), len(word)
+        while end:
+            start = path[end][3]
+            yield word[start:end]
+            end = start
+
+    def path(self, word: str) -> list[tuple[float, int, dict, int]]:
+        """The nodes of all beginnings of a word, the empty one included."""
         if self.nodes > NODES:
             self.clear()
         path = [self.root]
@@ -62,36 +83,88 @@ class WordTrie:
                 # A letter outside the vocabulary is spelled as its bytes.
                 width = len(letter.encode("utf-8", "surrogatepass")) if letter not in scores else 1
                 best = path[-1][0] + scores.get(letter, self.unknown * width)
-                tokens = path[-1][1] + width
+                tokens, last = path[-1][1] + width, end - 1
                 for start in range(max(0, end - longest), end - 1):
                     score = scores.get(word[start:end])
                     if score is not None:
                         score += path[start][0]
                         if score > best or (score == best and path[start][1] + 1 < tokens):
-                            best, tokens = score, path[start][1] + 1
-                node = (best, tokens, {})
+                            best, tokens, last = score, path[start][1] + 1, start
+                node = (best, tokens, {}, last)
                 path[-1][2][letter] = node
                 self.nodes += 1
             path.append(node)
-        self.counts[word] = path[-1][1]
-        return path[-1][1]
+        return path
+
+
+@lru_cache(maxsize=1)
+def word_trie(scores: tuple[tuple[str, float], ...]) -> WordTrie:
+    """One per worker process, which serves many tasks."""
+    return WordTrie(dict(scores))
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "times"])
 
+    counts: Counter[str] = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            counts.update((text.as_py() or "").split())
+            if len(counts) > NODES:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
+def learn_scores(docs: DataFrame, vocabulary: str, text_column: str = "text") -> dict[str, float]:
+    """Log probabilities of the vocabulary's pieces in the best segmentations of all words of ``docs``.
+
+    Every piece counts once more than it occurs, so none is impossible. The counts
+    are whole numbers, so the same rows give the same result in any order.
+    """
+    shared_folder(docs.sparkSession)
+    words = docs.select(F.col(text_column)).mapInArrow(count_words, "word string, times long")
+    words = words.groupBy("word").agg(F.sum("times").alias("times")).checkpoint()
+    scores = first_scores(vocabulary)
+    before = -math.inf
+    while True:
+        found = dict(words.mapInArrow(piece_counter(scores), "piece string, times long").groupBy("piece").agg(F.sum("times")).collect())
+        total = math.log(sum(found.values()) + len(scores))
+        scores = {piece: math.log(found.get(piece, 0) + 1) - total for piece in scores}
+        likelihood = math.fsum((found.get(piece, 0) + 1) * score for piece, score in scores.items())
+        if likelihood - before <= -GAIN * likelihood:
+            return scores
+        before = likelihood
+
+
+def piece_counter(scores: dict[str, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = WordTrie(scores)
+        found = dict.fromkeys(scores, 0)
+        for batch in batches:
+            for word, times in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for piece in trie.pieces(WORD_START + word):
+                    if piece in found:
+                        found[piece] += times
+        used = {piece: times for piece, times in found.items() if times}
+        yield pa.RecordBatch.from_arrays([pa.array(list(used), pa.string()), pa.array(list(used.values()), pa.int64())], ["piece", "times"])
 
-@lru_cache(maxsize=2)
-def word_trie(path: str) -> WordTrie:
-    return WordTrie(piece_scores(path))
+    return count_pieces
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, words, tokens) for every row, over whole texts split at white space.
 
     A NULL or empty text has none of either. Repeated rows are counted each. An
-    empty table gives an empty result. Nothing is shuffled.
+    empty table gives an empty result. The probabilities of the vocabulary's pieces
+    are learned from the same texts first.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    learned = learn_scores(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), text_column)
+    scores = tuple(learned.items())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = word_trie(path)
+        trie = word_trie(scores)
         for batch in batches:
             words, tokens = [], []
             for text in batch.column(1):
