@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unitledger.llm.filter_audit import audit_filters
 from unitledger.llm.jaccard_join import join_near_duplicates
 from unitledger.llm.language import identify_language, learn_languages
 from unitledger.llm.licenses import scan_licenses, train_licenses
@@ -12,11 +13,14 @@ from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
 from unitledger.llm.passages import shared_passages
 from unitledger.llm.quality import learn_quality, score_quality
+from unitledger.llm.secrets import BASE_RULES, scan_secrets
 from unitledger.llm.token_counts import count_tokens
 from unitledger.llm.top_k import nearest_vectors
 
 #: Weights that the sources take in turn.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
+#: Files in one micro-batch, about 32 GB of usual Parquet files.
+FILES_PER_BATCH = 256
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +94,25 @@ def score_corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
 def scan_corpus_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     return scan_licenses(read_table(spark, folder, "documents"), train_licenses())
+
+
+def audit_corpus_filters(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """What five text filters remove from each language, in every order they can run in."""
+    docs = read_table(spark, folder, "documents")
+    # As a pattern the path may name one file or a folder of files; a stream takes no single file otherwise.
+    path = f"{folder}/documents.parque[t]"
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return audit_filters(stream, read_table(spark, folder, "labels"))
+
+
+def place_texts(spans: Column) -> Column:
+    """``kind:start:end`` of every span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def scan_corpus_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: how many of each base kind, and where all of them are."""
+    found = scan_secrets(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["rank"] < len(BASE_RULES))
+    counts = [F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(place_texts(base), 256).alias("base_sha256"), place_texts(F.col("spans")).alias("spans"))
