@@ -114,5 +114,6 @@ def scan_corpus_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document: how many of each base kind, and where all of them are."""
     found = scan_secrets(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_RULES))
-    counts = [F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
     return found.select("doc_id", *counts, F.sha2(place_texts(base), 256).alias("base_sha256"), place_texts(F.col("spans")).alias("spans"))
