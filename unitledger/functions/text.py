@@ -31,6 +31,12 @@ def strip_whitespace(c: Column) -> Column:
     return F.regexp_replace(c, _OUTER_WHITESPACE, "")
 
 
+def canonical_serial(c: Column) -> Column:
+    """One spelling for all keying variants of a serial: no outer white space, upper case; NULL for no serial."""
+    spelled = F.upper(strip_whitespace(c))
+    return F.when(spelled != "", spelled)
+
+
 def iso_date(c: Column) -> Column:
     """The calendar date of a timestamp as ``yyyy-MM-dd``."""
     return F.date_format(c, "yyyy-MM-dd")

@@ -19,16 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger.operators import dimensions, grid, hierarchy, history, quality
-from unitledger.plans import census, reports, serials, summaries
+from unitledger.operators.replacements import replacement_chains
+from unitledger.plans import census, changes, reports, serials, statements, summaries
 from unitledger.session import new_output_path
 from unitledger.sources import snapshots
-from unitledger.sources.tables import LedgerTables, listed_serials, read_ignore_lines
+from unitledger.sources.tables import LedgerTables, listed_serials, read_ignore_lines, read_service_jobs
 
 LOG = logging.getLogger(__name__)
 
 REPORT_DATE = "2024-04-01"
 YEAR_END_CUTOFF = "2022-03-31 23:59:59"
 PERIOD = ("2023-04-01", "2024-04-01")
+STATEMENT_MONTHS = ("2023-04", "2024-03")
+#: Days after a month's end until its books close.
+CLOSE_DAYS = 5
+LAST_REPORT = "2024-03-01T00:00:00Z"
 SALE_HORIZONS = (30, 90, 180, 365)
 AGE_BANDS = (0, 90, 180, 365, 730)
 DROPDOWN_FILTERS = {"current_stock": ["in stock"], "suspected": ["No"]}
@@ -130,6 +135,13 @@ def tag_ignored_serials(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.write_snapshot(tagged, new_output_path(spark, "ledger-tagged"))
 
 
+def unify_serial_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with one spelling per serial, written as a new snapshot; the source stays as it is."""
+    t = _tables(spark, folder)
+    unified = snapshots.unify_serials(t.movements, t.ignore_lines)
+    return snapshots.write_snapshot(unified, new_output_path(spark, "ledger-unified"))
+
+
 def inspect_listed_serials(spark: SparkSession, folder: str) -> DataFrame:
     """All raw ledger rows of the listed serials."""
     t = _tables(spark, folder)
@@ -293,6 +305,25 @@ def category_counts_by_item(spark: SparkSession, folder: str) -> DataFrame:
     return census.category_counts_by_item(t.movements, t.masters)
 
 
+def monthly_stock_statement(spark: SparkSession, folder: str, first: str = STATEMENT_MONTHS[0], last: str = STATEMENT_MONTHS[1]) -> DataFrame:
+    """Opening, inward, outward and closing quantity per month, item and location."""
+    t = _tables(spark, folder)
+    return statements.monthly_stock_statement(t.movements, t.masters, first, last)
+
+
+def restated_month_closings(
+    spark: SparkSession, folder: str, first: str = STATEMENT_MONTHS[0], last: str = STATEMENT_MONTHS[1], close_days: int = CLOSE_DAYS
+) -> DataFrame:
+    """Closed months whose stock was changed afterwards by back-dated entries, per item."""
+    t = _tables(spark, folder)
+    return statements.restated_month_closings(t.movements, t.masters, first, last, close_days)
+
+
+def stock_status_changes(spark: SparkSession, folder: str, cutoff: str = LAST_REPORT) -> DataFrame:
+    """Serials whose line in the ageing report changed through movements posted since ``cutoff``."""
+    return changes.stock_status_changes(_tables(spark, folder), cutoff)
+
+
 def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return census.stock_reconciliation(_tables(spark, folder).movements)
 
@@ -402,6 +433,11 @@ def units_at_service(spark: SparkSession, folder: str) -> DataFrame:
     return serials.units_at_service(_tables(spark, folder))
 
 
+def serial_replacement_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest serial of every unit on a job card of the service centre."""
+    return replacement_chains(read_service_jobs(spark, f"{folder.rstrip('/')}/service_jobs.parquet"))
+
+
 def group_ancestry(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.group_ancestry(_tables(spark, folder).masters)
 

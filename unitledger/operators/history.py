@@ -73,7 +73,7 @@ def _listagg(column: str, sep: str, order_by: str) -> Column:
     return F.expr(f"listagg({column}, '{sep_sql}') WITHIN GROUP (ORDER BY {order_by})")
 
 
-def serial_day_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
+def serial_day_facts(rows: DataFrame, with_tag: bool = False, also_by: tuple[str, ...] = ()) -> DataFrame:
     """First level: one row per (serial, moved_at) with partial facts.
 
     Only fixed-width aggregation buffers are used (counts, sums, integer and
@@ -101,7 +101,7 @@ def serial_day_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
     if with_tag:
         # A string maximum needs a sort-based aggregate, so it is only added on request.
         aggs.append(F.max("tag").alias("max_tag"))
-    return rows.groupBy("serial_no", "moved_at").agg(*aggs)
+    return rows.groupBy(*also_by, "serial_no", "moved_at").agg(*aggs)
 
 
 def per_day_flags(rows: DataFrame) -> DataFrame:
@@ -125,11 +125,12 @@ def attach_serial_flags(df: DataFrame, *flags: DataFrame) -> DataFrame:
     return df
 
 
-def serial_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
+def serial_facts(rows: DataFrame, with_tag: bool = False, also_by: tuple[str, ...] = ()) -> DataFrame:
     """Second level: one row per trimmed non-NULL serial with every per-serial fact.
 
     ``rows`` are movement rows with a trimmed, non-NULL ``serial_no`` and
-    optionally name columns; ``with_tag`` adds the largest tag. Columns produced: phase_count,
+    optionally name columns; ``with_tag`` adds the largest tag, and ``also_by``
+    names columns that keep rows of one serial apart. Columns produced: phase_count,
     net_qty, start_date, first_/last_ voucher_type, moved_at and movement_id,
     same_day, has_outward_sale, has_purchase_return, has_journal,
     after_journal, first_purchase_date, last_sale_date, and max_tag and the
@@ -140,7 +141,7 @@ def serial_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
     NULL-dated one when no row has a date. Each is picked with a scalar
     ``min_by``/``max_by`` keyed on the timestamp, whose NULL keys are skipped.
     """
-    days = serial_day_facts(rows, with_tag)
+    days = serial_day_facts(rows, with_tag, also_by)
     day = F.col("moved_at")
     undated = day.isNull()
 
@@ -149,7 +150,7 @@ def serial_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
 
     names = [c for c in NAME_COLUMNS if c in days.columns]
     extra = [F.max("max_tag").alias("max_tag")] if "max_tag" in days.columns else []
-    facts = days.groupBy("serial_no").agg(
+    facts = days.groupBy(*also_by, "serial_no").agg(
         F.sum("n").alias("phase_count"),
         F.sum("net").cast("decimal(28,3)").alias("net_qty"),
         F.min(day).alias("start_date"),
@@ -176,6 +177,7 @@ def serial_facts(rows: DataFrame, with_tag: bool = False) -> DataFrame:
     has_undated = F.col("_has_undated")
     has_dated = F.col("start_date").isNotNull()
     return facts.select(
+        *also_by,
         "serial_no",
         "phase_count",
         "net_qty",

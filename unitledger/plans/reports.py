@@ -105,11 +105,10 @@ def ageing_report(t: LedgerTables, as_of) -> DataFrame:
 
 
 def ageing_report_excluding_listed(t: LedgerTables, as_of) -> DataFrame:
-    """The ageing report with every serial on the ignore list left out entirely."""
+    """The ageing report with every listed serial left out entirely; an empty list lists the blank serial."""
     facts = mark_listed(named_serial_facts(t), ignore_matches(t.listed))
-    kept = facts.join(t.listed, "serial_no", "left_anti")
     status = status_by_balance(F.col("net_qty"), F.col("listed"))
-    return kept.select(*_ageing_columns(as_of, status)).orderBy("serial_no")
+    return facts.where(~F.col("listed")).select(*_ageing_columns(as_of, status)).orderBy("serial_no")
 
 
 def defect_aware_ageing_report(t: LedgerTables, as_of) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the four ledger tables.
+"""Declared schemas of the ledger tables and the service centre's job cards.
 
 The ledger is owned by an upstream system, so every reader applies these
 types explicitly instead of trusting whatever the files happen to carry.
@@ -50,6 +50,16 @@ IGNORE_LINES = T.StructType(
     ]
 )
 
+SERVICE_JOBS = T.StructType(
+    [
+        T.StructField("job_id", T.LongType()),
+        T.StructField("old_serial", T.StringType()),
+        T.StructField("new_serial", T.StringType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
+        T.StructField("returned_at", T.TimestampNTZType()),
+    ]
+)
+
 MOVEMENT_COLUMNS = [f.name for f in MOVEMENTS.fields]
 
 

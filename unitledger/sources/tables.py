@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger.functions.text import strip_whitespace
-from unitledger.sources.schemas import ALIASES, IGNORE_LINES, MASTERS, MOVEMENTS, apply_schema
+from unitledger.sources.schemas import ALIASES, IGNORE_LINES, MASTERS, MOVEMENTS, SERVICE_JOBS, apply_schema
 
 
 def read_movements(spark: SparkSession, path: str) -> DataFrame:
@@ -31,6 +31,11 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
     return apply_schema(spark.read.parquet(path), ALIASES)
 
 
+def read_service_jobs(spark: SparkSession, path: str) -> DataFrame:
+    """Job cards of the service centre: the serial a unit was sent with and the one it came back with."""
+    return apply_schema(spark.read.parquet(path), SERVICE_JOBS)
+
+
 def read_ignore_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ignore-list file as stored line by line (``line_no``, ``line``)."""
     try:
