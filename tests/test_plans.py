@@ -2,6 +2,7 @@
 
 import pytest
 
+from unitledger import jobs
 from unitledger.plans import reports, summaries
 from unitledger.sources.tables import LedgerTables
 
@@ -37,6 +38,22 @@ def test_ageing_scan_reads_only_needed_columns(tables):
         assert "posted_at" not in line and "tag:" not in line
 
 
+def test_served_report_is_sorted_once(spark, small_folder):
+    """What the job returns is the stored report: neither built nor sorted again."""
+    served = jobs.ageing_report(spark, small_folder)
+    plan = plan_text(served)
+    assert "Sort " not in plan and "Exchange" not in plan
+    serials = [r.serial_no for r in served.select("serial_no").collect()]
+    assert serials == sorted(serials, key=str.encode)
+
+
+def test_filters_store_serials_only(spark, small_folder):
+    """The one stored table in a filter's plan holds the numbered serials, no story text."""
+    plan = plan_text(jobs.report_exact_filter(spark, small_folder, {"current_stock": ["in stock"]}))
+    stored = [line for line in plan.splitlines() if "ExistingRDD" in line and "serial_no" in line]
+    assert stored and all("story" not in line for line in stored)
+
+
 def unpartitioned_windows(plan: str) -> list:
     """Window operators with no partition columns (they gather all rows in one task).
 

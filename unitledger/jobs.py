@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from unitledger.operators import dimensions, grid, hierarchy, history, quality
 from unitledger.operators.replacements import replacement_chains
 from unitledger.plans import census, changes, reports, serials, statements, summaries
-from unitledger.session import new_output_path
+from unitledger.session import new_output_path, shared_folder
 from unitledger.sources import snapshots
 from unitledger.sources.tables import LedgerTables, listed_serials, read_ignore_lines, read_service_jobs
 
@@ -67,12 +67,15 @@ def _tables(spark: SparkSession, folder: str) -> LedgerTables:
 
 
 def _served(report: DataFrame, output: str | None) -> DataFrame:
-    """Write the report as JSON Lines, NULL fields kept, and return the records read back in order."""
-    spark = report.sparkSession
-    path = output or new_output_path(spark, "report-json")
-    snapshots.write_json_lines(report, path)
-    records = spark.read.schema(report.schema).json(path)
-    return records.orderBy("serial_no")
+    """Write the report as JSON Lines, NULL fields kept, and return the same records in order.
+
+    The report is built and sorted once; the checkpoint keeps its rows for both.
+    """
+    path = output or new_output_path(report.sparkSession, "report-json")
+    shared_folder(report.sparkSession)
+    records = report.checkpoint()
+    snapshots.write_json_lines(records, path)
+    return records
 
 
 def ageing_report(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, output: str | None = None) -> DataFrame:
@@ -201,8 +204,15 @@ def serial_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_row_index(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    """The ageing report with a 1-based row index assigned before any filter."""
-    return grid.with_row_index(reports.ageing_rows(_tables(spark, folder), as_of), ["serial_no"])
+    """The ageing report with a 1-based row index assigned before any filter.
+
+    Only the serials are sorted and stored to number them. The report's rows take their
+    number by serial, so filters and searches on this result run without storing it.
+    """
+    t = _tables(spark, folder)
+    serial_order = history.serial_rows(t.movements).select("serial_no").distinct()
+    rows = reports.ageing_rows(t, as_of)
+    return rows.join(grid.with_row_index(serial_order, ["serial_no"]), "serial_no").select("row_index", *rows.columns)
 
 
 def report_select_columns(spark: SparkSession, folder: str, visible: list | None = None, titles: bool = False) -> DataFrame:
@@ -233,11 +243,12 @@ def report_page(spark: SparkSession, folder: str, keys: list | None = None, page
     keys = PAGE_KEYS if keys is None else keys
     t = _tables(spark, folder)
     narrow = {"serial_no", *(name for name, _ in keys if name != "row_index")}
-    indexed = grid.with_row_index(reports.ageing_rows(t, REPORT_DATE).select(*sorted(narrow)), ["serial_no"])
+    names = dimensions.NameCodec(t.masters, t.aliases)
+    indexed = grid.with_row_index(reports.ageing_rows(t, REPORT_DATE, names).select(*sorted(narrow)), ["serial_no"])
     places = grid.paginate(grid.sort_rows(indexed, keys), page, size).select("sort_position", "row_index", "serial_no")
     if size != -1:
         places = F.broadcast(places)  # one page, at most the largest of grid.PAGE_SIZES
-    rows = reports.ageing_rows(replace(t, movements=snapshots.select_serials(t.movements, places)), REPORT_DATE)
+    rows = reports.ageing_rows(replace(t, movements=snapshots.select_serials(t.movements, places)), REPORT_DATE, names)
     return rows.join(places, "serial_no").select("sort_position", "row_index", *rows.columns).orderBy("sort_position")
 
 

@@ -64,14 +64,17 @@ LIFECYCLE_COLUMNS = [
 ]
 
 
-def named_serial_facts(t: LedgerTables, stories: dict | None = STORY_KINDS, with_tag: bool = False) -> DataFrame:
+def named_serial_facts(
+    t: LedgerTables, stories: dict | None = STORY_KINDS, with_tag: bool = False, names: NameCodec | None = None
+) -> DataFrame:
     """Serial facts with the five names (largest of each, taken independently) and stories.
 
     Facts and stories are two branches over the same rows, each aggregated in
-    two levels and joined on the serial key they are both partitioned by.
+    two levels and joined on the serial key they are both partitioned by. Pass
+    ``names`` to share the name lookups between several results of one job.
     """
     rows = serial_rows(t.movements)
-    codec = NameCodec(t.masters, t.aliases)
+    codec = names or NameCodec(t.masters, t.aliases)
     facts = codec.decode(serial_facts(codec.attach(rows), with_tag))
     if not stories:
         return facts
@@ -92,9 +95,9 @@ def _ageing_columns(as_of, status, short: str = "story_short", full: str = "stor
     ]
 
 
-def ageing_rows(t: LedgerTables, as_of) -> DataFrame:
+def ageing_rows(t: LedgerTables, as_of, names: NameCodec | None = None) -> DataFrame:
     """The rows of the ageing report in no order, for summaries and for sorts of their own."""
-    facts = mark_listed(named_serial_facts(t), ignore_matches(t.listed))
+    facts = mark_listed(named_serial_facts(t, names=names), ignore_matches(t.listed))
     status = status_by_balance(F.col("net_qty"), F.col("listed"))
     return facts.select(*_ageing_columns(as_of, status))
 
