@@ -10,7 +10,7 @@ from importlib import resources
 
 import duckdb
 
-LEDGER_TABLES = ("movements", "masters", "aliases", "ignore_list")
+LEDGER_TABLES = ("movements", "masters", "aliases", "ignore_list", "service_jobs")
 
 
 def reference_sql(name: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from unitledger.operators import dimensions, grid, hierarchy, history, quality
 from unitledger.operators.replacements import replacement_chains
-from unitledger.plans import census, changes, reports, serials, statements, summaries
+from unitledger.plans import census, changes, reports, serials, service, statements, summaries
 from unitledger.session import new_output_path, shared_folder
 from unitledger.sources import snapshots
 from unitledger.sources.tables import LedgerTables, listed_serials, read_ignore_lines, read_service_jobs
@@ -449,6 +449,18 @@ def serial_replacement_chains(spark: SparkSession, folder: str) -> DataFrame:
     return replacement_chains(read_service_jobs(spark, f"{folder.rstrip('/')}/service_jobs.parquet"))
 
 
+def physical_unit_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """One history per physical unit across all serials it has carried."""
+    cards = read_service_jobs(spark, f"{folder.rstrip('/')}/service_jobs.parquet")
+    return service.physical_unit_histories(_tables(spark, folder).movements, cards)
+
+
+def service_journal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sent to or returned from service that only the ledger or only the job cards record."""
+    cards = read_service_jobs(spark, f"{folder.rstrip('/')}/service_jobs.parquet")
+    return service.service_journal_reconciliation(_tables(spark, folder).movements, cards)
+
+
 def group_ancestry(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.group_ancestry(_tables(spark, folder).masters)
 
