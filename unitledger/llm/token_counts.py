@@ -1,8 +1,9 @@
 """Count the tokens of texts under a unigram vocabulary, sharing work between words with equal beginnings.
 
-The best segmentation of a word builds on that of its beginnings. Distinct words
-are therefore inserted in a trie, whose nodes keep the best score and token count
-of the letters up to them. A beginning is scored once for all words that share it.
+The best segmentation of a word builds on that of its beginnings. Distinct words are
+therefore taken as a trie: in alphabetical order, each goes on from the scores and
+token counts of the letters it shares with the word before. A beginning is scored
+once for all words that share it.
 
 The pieces come from a vocabulary file, their probabilities from the texts: all
 distinct words are segmented, the pieces counted, and both repeated with the new
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 import os
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,8 +28,12 @@ from unitledger.session import shared_folder
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
-#: Trie nodes a worker keeps; it starts a new trie beyond that, so memory stays bounded.
-NODES = 1_000_000
+#: Words whose counts a worker remembers or adds up at once, so that memory stays bounded.
+CACHED_WORDS = 500_000
+#: Letters beyond which a word's states are not kept for the next word.
+LONG_WORD = 1_000
+#: Texts split into words at once.
+TEXTS_AT_ONCE = 200
 #: Estimation ends when a round makes the texts likelier by no more than this share of their log probability.
 GAIN = 0.001
 
@@ -40,62 +46,91 @@ def first_scores(path: str) -> dict[str, float]:
     return {piece: -math.log(rank) - total for rank, piece in enumerate(ordinary, 1)}
 
 
+#: After a number of letters: best score, its tokens, start of its last token, and the pieces begun but not ended,
+#: each as (score and tokens before it, its start, its node).
+State = tuple[float, int, int, list]
+
+
 class WordTrie:
-    """Node: (best score, its tokens, children, start of its last token). The word so far is on the path to it."""
+    """Forward scores of words, walked through in order: what a word shares with the one before is kept.
+
+    Words in order visit the trie of their letters branch by branch, so only the branch
+    at hand is stored. The vocabulary's pieces lie in a trie, too, and are followed only
+    as far as some piece goes on.
+    """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10
         self.counts: dict[str, int] = {}
-        self.clear()
-
-    def clear(self) -> None:
-        self.root: tuple[float, int, dict, int] = (0.0, 0, {}, 0)
-        self.nodes = 0
-        self.counts.clear()
+        self.pieces_by_letter: dict = {}
+        for piece, score in scores.items():
+            node = self.pieces_by_letter
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            node[""] = score
+        self.word = ""
+        self.path: list[State] = [(0.0, 0, 0, [])]
+
+    def extend(self, state: State, letter: str, end: int) -> State:
+        """The state after one more letter, which is the one at ``end``; of equal scores the fewest tokens win."""
+        before, before_tokens, _, begun = state
+        root = self.pieces_by_letter
+        best, tokens, last = -math.inf, 0, end
+        if "" not in root.get(letter, ()):
+            # A letter outside the vocabulary is spelled as its bytes.
+            width = len(letter.encode("utf-8", "surrogatepass"))
+            best, tokens = before + self.unknown * width, before_tokens + width
+        going_on = []
+        for piece in (*begun, (before, before_tokens, end, root)):
+            node = piece[3].get(letter)
+            if node is not None:
+                going_on.append((piece[0], piece[1], piece[2], node))
+                score = node.get("")
+                if score is not None:
+                    score += piece[0]
+                    if score > best or (score == best and piece[1] + 1 < tokens):
+                        best, tokens, last = score, piece[1] + 1, piece[2]
+        return best, tokens, last, going_on
+
+    def states(self, word: str) -> Iterator[State]:
+        """The states after each letter of a word; those of very long words are not kept."""
+        if len(word) > LONG_WORD:
+            state = self.path[0]
+            for end, letter in enumerate(word):
+                state = self.extend(state, letter, end)
+                yield state
+            return
+        shared = len(os.path.commonprefix((word, self.word)))
+        del self.path[shared + 1 :]
+        for end in range(shared, len(word)):
+            self.path.append(self.extend(self.path[-1], word[end], end))
+        self.word = word
+        yield from self.path[1:]
 
     def count(self, word: str) -> int:
         """Tokens of the best segmentation; of equally good ones, the fewest."""
-        known = self.counts.get(word)
-        if known is None:
-            known = self.path(word)[-1][1]
-            self.counts[word] = known
-        return known
+        tokens = 0
+        for _, tokens, _, _ in self.states(word):
+            pass
+        return tokens
+
+    def count_all(self, texts: list[list[str]]) -> list[int]:
+        """Tokens of each list of words. Distinct words are scored once, in order, and remembered."""
+        if len(self.counts) > CACHED_WORDS:
+            self.counts.clear()
+        new = set().union(*texts).difference(self.counts)
+        for word in sorted(new):
+            self.counts[word] = self.count(WORD_START + word)
+        return [sum(map(self.counts.__getitem__, words)) for words in texts]
 
     def pieces(self, word: str) -> Iterator[str]:
         """The tokens of the best segmentation, last one first."""
-        path, end = self.path(word), len(word)
+        starts, end = array("q", (state[2] for state in self.states(word))), len(word)
         while end:
-            start = path[end][3]
+            start = starts[end - 1]
             yield word[start:end]
             end = start
 
-    def path(self, word: str) -> list[tuple[float, int, dict, int]]:
-        """The nodes of all beginnings of a word, the empty one included."""
-        if self.nodes > NODES:
-            self.clear()
-        path = [self.root]
-        scores, longest = self.scores, self.longest
-        for end, letter in enumerate(word, 1):
-            node = path[-1][2].get(letter)
-            if node is None:
-                # A letter outside the vocabulary is spelled as its bytes.
-                width = len(letter.encode("utf-8", "surrogatepass")) if letter not in scores else 1
-                best = path[-1][0] + scores.get(letter, self.unknown * width)
-                tokens, last = path[-1][1] + width, end - 1
-                for start in range(max(0, end - longest), end - 1):
-                    score = scores.get(word[start:end])
-                    if score is not None:
-                        score += path[start][0]
-                        if score > best or (score == best and path[start][1] + 1 < tokens):
-                            best, tokens, last = score, path[start][1] + 1, start
-                node = (best, tokens, {}, last)
-                path[-1][2][letter] = node
-                self.nodes += 1
-            path.append(node)
-        return path
-
 
 @lru_cache(maxsize=1)
 def word_trie(scores: tuple[tuple[str, float], ...]) -> WordTrie:
@@ -111,7 +146,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
             counts.update((text.as_py() or "").split())
-            if len(counts) > NODES:
+            if len(counts) > CACHED_WORDS:
                 yield counted()
                 counts.clear()
     yield counted()
@@ -125,7 +160,7 @@ def learn_scores(docs: DataFrame, vocabulary: str, text_column: str = "text") ->
     """
     shared_folder(docs.sparkSession)
     words = docs.select(F.col(text_column)).mapInArrow(count_words, "word string, times long")
-    words = words.groupBy("word").agg(F.sum("times").alias("times")).checkpoint()
+    words = words.groupBy("word").agg(F.sum("times").alias("times")).sortWithinPartitions("word").checkpoint()
     scores = first_scores(vocabulary)
     before = -math.inf
     while True:
@@ -166,11 +201,12 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_column: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = word_trie(scores)
         for batch in batches:
-            words, tokens = [], []
-            for text in batch.column(1):
-                found = (text.as_py() or "").split()
-                words.append(len(found))
-                tokens.append(sum(trie.count(WORD_START + word) for word in found))
+            words: list[int] = []
+            tokens: list[int] = []
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = [(text.as_py() or "").split() for text in batch.column(1).slice(start, TEXTS_AT_ONCE)]
+                words += map(len, texts)
+                tokens += trie.count_all(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], ["doc_id", "words", "tokens"]
             )
