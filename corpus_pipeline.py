@@ -37,9 +37,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_languages(docs)
     if not profiles.languages:
         return docs
-    found = docs.withColumn("found_language", identify_language(F.col("text"), profiles))
-    known = (F.col("found_language.lang") != UNKNOWN) & (F.col("found_language.distance") <= FOREIGN)
-    return found.where(known).withColumn("lang", F.col("found_language.lang")).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("row"), identify_language(F.col("text"), profiles).alias("found"))
+    known = (F.col("found.lang") != UNKNOWN) & (F.col("found.distance") <= FOREIGN)
+    return found.where(known).select(
+        *(F.col("found.lang").alias(name) if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns)
+    )
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -291,7 +291,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     kept = classes.where("class_id = doc_id").select(F.col("doc_id").alias(id_column)).distinct()
     once = (
         docs.join(kept, id_column, "left_semi")
-        .withColumn("kept_text_key", F.xxhash64(text_column))
-        .dropDuplicates([id_column, "kept_text_key"])
+        .select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+        .dropDuplicates(["id", "text"])
     )
-    return once.select(*docs.columns).union(docs.where(F.col(id_column).isNull()))
+    return once.select(*(F.col("row")[name].alias(name) for name in docs.columns)).union(docs.where(F.col(id_column).isNull()))

@@ -187,6 +187,13 @@ def best_phases(rated: DataFrame) -> DataFrame:
     )
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, made longer until no column has it."""
+    while name in columns:
+        name += "_"
+    return name
+
+
 def _round_rates(
     sized: DataFrame, lengths: DataFrame, tilts: DataFrame, most: int, id_column: str, source_column: str
 ) -> DataFrame:
@@ -196,6 +203,7 @@ def _round_rates(
     next. Each length class starts where the one before it ends. A class of very
     many documents is split by a hash of the id, each part starting anew.
     """
+    class_name, rate_name = unused("mix_class", sized.columns), unused("mix_rate", sized.columns)
     rate = F.when(F.col("target") == 0, 0.0).otherwise(
         F.least(F.exp(F.col("tilt") * F.coalesce(F.col("size") / F.col("mean_size"), F.lit(0.0))), F.lit(float(most)))
     )
@@ -224,10 +232,10 @@ def _round_rates(
                 "tilt",
                 (F.col("phase") + F.coalesce(F.sum("expected").over(by_source), F.lit(0.0))).alias("start"),
                 F.ceil(F.col("documents") / ROUNDED_TOGETHER).alias("parts"),
-            ).alias("mix_class")
+            ).alias(class_name)
         )
     )
-    size, of = F.col("mix_size"), F.col("mix_class")
+    size, of = F.col("mix_size"), F.col(class_name)
     part = F.pmod(F.xxhash64(id_column), of["parts"])
     group = Window.partitionBy(source_column, of["length_class"], part).orderBy("mix_size", F.xxhash64(id_column), id_column)
     own_rate = F.when(of["target"] == 0, 0.0).otherwise(
@@ -237,7 +245,7 @@ def _round_rates(
 
     def running(last: int) -> Column:
         rows = group.rowsBetween(Window.unboundedPreceding, last)
-        return F.floor(start + F.coalesce(F.sum("mix_rate").over(rows), F.lit(0.0)))
+        return F.floor(start + F.coalesce(F.sum(rate_name).over(rows), F.lit(0.0)))
 
     kept = [c for c in sized.columns if c not in ("mix_source_size", "mix_target", "mix_copies")]
     return (
@@ -246,7 +254,7 @@ def _round_rates(
             F.col(source_column).eqNullSafe(of["source"])
             & (F.floor(F.log1p(size) * CLASSES) == of["length_class"]),
         )
-        .withColumn("mix_rate", own_rate)
+        .withColumn(rate_name, own_rate)
         .select(
             *kept,
             of["source_size"].alias("mix_source_size"),
