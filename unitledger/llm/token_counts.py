@@ -74,43 +74,54 @@ class WordTrie:
     def extend(self, state: State, letter: str, end: int) -> State:
         """The state after one more letter, which is the one at ``end``; of equal scores the fewest tokens win."""
         before, before_tokens, _, begun = state
-        root = self.pieces_by_letter
         best, tokens, last = -math.inf, 0, end
-        if "" not in root.get(letter, ()):
-            # A letter outside the vocabulary is spelled as its bytes.
-            width = len(letter.encode("utf-8", "surrogatepass"))
-            best, tokens = before + self.unknown * width, before_tokens + width
         going_on = []
-        for piece in (*begun, (before, before_tokens, end, root)):
-            node = piece[3].get(letter)
+        for score, count, start, node in begun:
+            node = node.get(letter)
             if node is not None:
-                going_on.append((piece[0], piece[1], piece[2], node))
-                score = node.get("")
-                if score is not None:
-                    score += piece[0]
-                    if score > best or (score == best and piece[1] + 1 < tokens):
-                        best, tokens, last = score, piece[1] + 1, piece[2]
+                going_on.append((score, count, start, node))
+                if "" in node:
+                    score += node[""]
+                    if score > best or (score == best and count + 1 < tokens):
+                        best, tokens, last = score, count + 1, start
+        node = self.pieces_by_letter.get(letter)
+        if node is not None:
+            going_on.append((before, before_tokens, end, node))
+        if node is not None and "" in node:
+            score, count = before + node[""], before_tokens + 1
+        else:
+            # A letter outside the vocabulary is spelled as its bytes.
+            width = len(letter.encode("utf-8", "surrogatepass"))
+            score, count = before + self.unknown * width, before_tokens + width
+        if score > best or (score == best and count < tokens):
+            best, tokens, last = score, count, end
         return best, tokens, last, going_on
 
-    def states(self, word: str) -> Iterator[State]:
-        """The states after each letter of a word; those of very long words are not kept."""
-        if len(word) > LONG_WORD:
-            state = self.path[0]
-            for end, letter in enumerate(word):
-                state = self.extend(state, letter, end)
-                yield state
-            return
+    def follow(self, word: str) -> list[State]:
+        """The states after 0, 1, 2 ... letters of a word."""
+        path, extend = self.path, self.extend
         shared = len(os.path.commonprefix((word, self.word)))
-        del self.path[shared + 1 :]
+        del path[shared + 1 :]
+        state = path[-1]
         for end in range(shared, len(word)):
-            self.path.append(self.extend(self.path[-1], word[end], end))
+            state = extend(state, word[end], end)
+            path.append(state)
         self.word = word
-        yield from self.path[1:]
+        return path
+
+    def long_states(self, word: str) -> Iterator[State]:
+        """The same after each letter of a very long word, without keeping them."""
+        state = self.path[0]
+        for end, letter in enumerate(word):
+            state = self.extend(state, letter, end)
+            yield state
 
     def count(self, word: str) -> int:
         """Tokens of the best segmentation; of equally good ones, the fewest."""
+        if len(word) <= LONG_WORD:
+            return self.follow(word)[-1][1]
         tokens = 0
-        for _, tokens, _, _ in self.states(word):
+        for _, tokens, _, _ in self.long_states(word):
             pass
         return tokens
 
@@ -125,7 +136,15 @@ class WordTrie:
 
     def pieces(self, word: str) -> Iterator[str]:
         """The tokens of the best segmentation, last one first."""
-        starts, end = array("q", (state[2] for state in self.states(word))), len(word)
+        end = len(word)
+        if end <= LONG_WORD:
+            path = self.follow(word)
+            while end:
+                start = path[end][2]
+                yield word[start:end]
+                end = start
+            return
+        starts = array("q", (state[2] for state in self.long_states(word)))
         while end:
             start = starts[end - 1]
             yield word[start:end]
