@@ -188,6 +188,11 @@ def negative_balance_serials(spark: SparkSession, folder: str) -> DataFrame:
     return serials.negative_balance_serials(_tables(spark, folder).movements)
 
 
+def impossible_stock_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a serial was sold before it was there, or in stock twice."""
+    return serials.impossible_stock_periods(_tables(spark, folder).movements)
+
+
 def ignore_list_audit(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.ignore_list_audit(_tables(spark, folder))
 
@@ -284,6 +289,12 @@ def ageing_buckets(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, e
     return summaries.ageing_buckets(reports.ageing_rows(_tables(spark, folder), as_of), edges)
 
 
+def unserialised_stock_ageing(spark: SparkSession, folder: str, as_of: str = REPORT_DATE, edges=AGE_BANDS) -> DataFrame:
+    """What is left of each item's stock without serials per age band, first in, first out."""
+    t = _tables(spark, folder)
+    return summaries.unserialised_stock_ageing(t.movements, t.masters, as_of, edges)
+
+
 def monthly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return census.monthly_category_counts(_tables(spark, folder).movements)
 

@@ -237,3 +237,40 @@ def negative_balance_serials(movements: DataFrame) -> DataFrame:
         F.count(F.when((vt == 9) & (qty < 0), 1)).alias("sales"),
     )
     return per_serial.where(F.col("net_qty") < 0)
+
+
+def impossible_stock_periods(movements: DataFrame) -> DataFrame:
+    """Periods in which a unit's balance was below zero or above one, so that the wrong entry can be found.
+
+    Movements of one calendar date count together, whatever their order within it.
+    Undated ones may lie on any date, so they count on all. ``to_date`` is NULL while
+    the period lasts. Repeated movements count once. The ledger is first summed per serial and date, so what comes
+    together for one serial grows with its dates and not with its movements.
+    """
+    daily = (
+        serial_rows(movements)
+        .where(F.col("serial_no") != "")
+        .dropDuplicates(["movement_id"])
+        .groupBy("serial_no", F.to_date("moved_at").alias("day"))
+        .agg(F.sum(F.coalesce("qty", F.lit(0))).alias("qty"))
+    )
+    by_day = Window.partitionBy("serial_no").orderBy(F.col("day").asc_nulls_first())
+    balance = F.col("balance")
+    problem = F.when(balance < 0, "negative").when(balance > 1, "double")
+    balances = (
+        daily.withColumn("balance", F.sum("qty").over(by_day))
+        .where(F.col("day").isNotNull())
+        .select("serial_no", "day", "balance", problem.alias("problem"), F.lead("day").over(by_day).alias("next_day"))
+    )
+    begins = ~F.col("problem").eqNullSafe(F.lag("problem").over(by_day))
+    periods = balances.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(by_day))
+    return (
+        periods.where(F.col("problem").isNotNull())
+        .groupBy("serial_no", "period", "problem")
+        .agg(
+            F.min("day").alias("from_date"),
+            F.date_sub(F.max_by("next_day", "day"), 1).alias("to_date"),
+            F.max_by("balance", F.abs("balance")).cast("decimal(28,3)").alias("peak_qty"),
+        )
+        .select("serial_no", "from_date", "to_date", "problem", "peak_qty")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitledger.functions.text import clean_serial, strip_whitespace
+from unitledger.functions.text import as_of_date, calendar_days, clean_serial, strip_whitespace
 from unitledger.operators.dimensions import location_names
 from unitledger.operators.status import (
     IGNORED,
@@ -20,6 +20,7 @@ from unitledger.operators.status import (
     mark_listed,
     status_by_balance,
 )
+from unitledger.plans.statements import with_name
 from unitledger.sources.tables import LedgerTables
 
 QUANTILE_ACCURACY = 10_000
@@ -89,6 +90,42 @@ def ageing_buckets(report: DataFrame, edges=(0, 90, 180, 365, 730)) -> DataFrame
     return banded.groupBy("item_group", "band").agg(F.count(F.lit(1)).alias("serials"))
 
 
+def unserialised_stock_ageing(movements: DataFrame, masters: DataFrame, as_of: str, edges: tuple[int, ...]) -> DataFrame:
+    """What is left of each item's stock without serials by age band, first in, first out.
+
+    An item's balance is what its newest receipts hold, back to the date on which they
+    reach it. Transfers only change the godown and are left out. The ledger is summed
+    per item and time first: the dates of an item, then the times of one of its dates,
+    are all that comes together, however many movements there were.
+    """
+    qty, received = F.col("qty"), F.coalesce(F.sum("received"), F.lit(0))
+    times = (
+        movements.where((clean_serial(F.col("serial_no")) == "") & ~F.col("voucher_type").eqNullSafe(5))
+        .dropDuplicates(["movement_id"])
+        .groupBy("item_code", F.to_date("moved_at").alias("day"), "moved_at")
+        .agg(F.sum("qty").alias("qty"), F.sum(F.when(qty > 0, qty)).alias("received"))
+    )
+    item = Window.partitionBy("item_code")
+    newer_days = item.orderBy(F.col("day").desc_nulls_last())
+    newer_times = Window.partitionBy("item_code", "day").orderBy(F.col("moved_at").desc())
+    days = times.groupBy("item_code", "day").agg(F.sum("qty").alias("qty"), received.alias("received"))
+    open_at_day = F.sum("qty").over(item) - F.sum("received").over(newer_days) + F.col("received")
+    days = days.select(F.col("item_code").alias("_item"), F.col("day").alias("_day"), open_at_day.alias("open")).where("open > 0")
+    same_day = F.col("item_code").eqNullSafe(F.col("_item")) & F.col("day").eqNullSafe(F.col("_day"))
+    open_at_time = F.col("open") - F.sum("received").over(newer_times) + F.col("received")
+    left = (
+        times.where("received > 0")
+        .join(days, same_day)
+        .select("item_code", "day", "moved_at", F.least("received", open_at_time).alias("left"))
+        .where(F.col("left") > 0)
+    )
+    band = age_band(calendar_days(F.col("day"), as_of_date(as_of)), edges)
+    bands = left.groupBy("item_code", band.alias("band")).agg(
+        F.sum("left").cast("decimal(28,3)").alias("qty"), F.min("moved_at").alias("oldest_at")
+    )
+    return with_name(bands, masters, "item_code", "item_name").select("item_code", "item_name", "band", "qty", "oldest_at")
+
+
 def _really_sold(sales: DataFrame, both_dates: bool = False) -> DataFrame:
     sold = sales.where(F.col("actual_sale") == "Yes")
     if both_dates:
