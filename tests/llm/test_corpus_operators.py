@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from unitledger.llm import passages
 from unitledger.llm.jaccard_join import join_near_duplicates
 from unitledger.llm.language import identify_language, learn_languages
-from unitledger.llm.licenses import scan_licenses, train_licenses
+from unitledger.llm.licenses import TEMPLATES, scan_licenses, train_licenses
 from unitledger.llm.mixing import cycled_weights, mix_sources
 from unitledger.llm.packing import pack_documents
 from unitledger.llm.passages import cut_passages, shared_passages
@@ -226,7 +226,7 @@ def test_license_notices(spark):
 def test_license_notices_over_several_lines(spark):
     """Usual file headers, wrapped as they are in source files."""
     headers = {
-        "BSD-3-Clause": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+        "BSD": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
         "GPL-3.0": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License.",
         "GPL-2.0": " * This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU General Public License\n * as published by the Free Software Foundation; either version 2\n * of the License, or (at your option) any later version.",
         "LGPL-2.1": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
@@ -234,12 +234,34 @@ def test_license_notices_over_several_lines(spark):
         "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
     }
     made = [(name, f"We tell a story first.\n{text}\nThe story goes on.\n\nAll rights reserved.") for name, text in headers.items()]
-    parted = headers["BSD-3-Clause"].replace("\n", "\n\n")
+    parted = headers["BSD"].replace("\n", "\n\n")
     found = scan_licenses(spark.createDataFrame([*made, ("parted", parted)], "doc_id string, text string"), train_licenses()).collect()
     want = {(name, 1, name) for name in headers} | {(name, text.count("\n"), "proprietary") for name, text in made}
     assert {(r.doc_id, r.paragraph, r.license) for r in found} == want and len(found) == len(want)
 
 
+def test_license_versions():
+    """Notices of a version or variant without a family are not given to a similar one."""
+    named = {
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": [],
+        "Licensed under the GNU General Public License v3.0": ["GPL-3.0"],
+        "Released under the Mozilla Public License v. 2.0": ["MPL-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: GPL-1.0": [],
+        "SPDX-License-Identifier: BSD-4-Clause": [],
+        "": [],
+    }
+    header = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    two = "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce it.\n"
+    third = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission."
+    named |= {header + two: ["BSD"], header + two + "\n" + third: ["BSD", "BSD-3-Clause"]}
+    named |= {text: [family] for family, texts in TEMPLATES.items() for text in texts}
+    model = train_licenses()
+    assert {text: [notice[1] for notice in model.notices(text)] for text in named} == named
+
+
 def test_quality_of_unseen_texts(spark):
     # Invented text; the bad half is made to look like shouting.
     draw = random.Random(6)

@@ -3,7 +3,8 @@
 A paragraph is one line, or several in a row over which a notice is wrapped. It is
 described by its runs of one to three words, as far as they occur in known notices.
 Logistic regression over these names the licence family or none. A paragraph is
-reported only if it also repeats enough of a template of the family it was given.
+reported only if it also repeats enough of a template of the family it was given and
+names the same version.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PROPRIETARY = "proprietary"
 #: Usual notices and opening words of common licences.
 TEMPLATES = {
     "AGPL-3.0": [
@@ -28,10 +30,16 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
     ],
-    "BSD-3-Clause": [
+    # These words open both BSD licences; only the third condition tells them apart.
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Use of this source code is governed by a BSD-style license.",
     ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ],
     "CC-BY-4.0": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
@@ -40,6 +48,18 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
+    "CC-BY-ND-4.0": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ],
     "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
     "CC-BY-SA-4.0": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -87,9 +107,15 @@ TEMPLATES = {
         "Released under the zlib License.",
         "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
     ],
-    "proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part may be reproduced without permission."],
+    PROPRIETARY: ["All rights reserved.", "Copyright. All rights reserved. No part may be reproduced without permission."],
 }
+for name, notices in TEMPLATES.items():
+    if name not in ("BSD", PROPRIETARY):
+        notices.append(f"SPDX-License-Identifier: {name}")
 NONE = "none"
+#: "v3.0", "v. 3" and "version 3.0" all become "version 3".
+VERSION_MARK = re.compile(r"\bv(?:ersion|\.)? ?(?=[0-9])")
+ZERO_RELEASE = re.compile(r"(?<=[0-9])\.0\b(?!\.[0-9])")
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 LONGEST_RUN = 3
 #: Share of a template's three-word runs that a paragraph has to repeat.
@@ -99,8 +125,13 @@ FALSE_ALARMS = 0.001
 VARIANTS = 60
 
 
+def one_spelling(text: str) -> str:
+    """Lower case, versions spelled in one way, lines as they are."""
+    return ZERO_RELEASE.sub("", VERSION_MARK.sub("version ", text.lower()))
+
+
 def word_runs(paragraph: str) -> list[tuple[str, ...]]:
-    words = WORD.findall(paragraph.lower())
+    words = WORD.findall(one_spelling(paragraph))
     return [tuple(words[i : i + n]) for n in range(1, LONGEST_RUN + 1) for i in range(len(words) - n + 1)]
 
 
@@ -109,8 +140,11 @@ def longest_runs(paragraph: str) -> set[tuple[str, ...]]:
 
 
 TEMPLATE_RUNS = {family: [longest_runs(text) for text in texts] for family, texts in TEMPLATES.items()}
+#: The version of each family that has one, spelled as in texts.
+VERSIONS = {family: one_spelling(found[1]) for family in TEMPLATES if (found := re.search(r"-([0-9]+\.[0-9]+)$", family))}
 NOTICE_RUNS = {run for templates in TEMPLATE_RUNS.values() for runs in templates for run in runs}
-#: Words between the first and the last line of a notice: twice those of the longest template.
+#: Words on the lines between the first and the last of a notice: twice those of the longest template.
+#: These lines belong to the notice whole, so only a notice more than twice as long as any template holds more.
 MOST_BETWEEN = 2 * max(len(WORD.findall(text)) for texts in TEMPLATES.values() for text in texts)
 
 
@@ -127,12 +161,20 @@ def lines_near_notices(lines: list[list[str]]) -> list[range]:
     return near
 
 
+def names_version(runs: set[tuple[str, ...]], wanted: set[tuple[str, ...]], version: str) -> bool:
+    """Whether a paragraph names this version, or none where the template names none either."""
+    stated = {run[i + 1] for run in runs for i in (0, 1) if run[i] == "version" and run[i + 1][0].isdigit()}
+    if stated:
+        return version in stated
+    return any(version in run for run in runs) or not any(version in run for run in wanted)
+
+
 @dataclass
 class LicenseModel:
     families: list[str]
     columns: dict[tuple[str, ...], int]
     weights: np.ndarray
-    #: Least probability of a family, set on paragraphs without a notice.
+    #: Least probability of any family, set on paragraphs without a notice. Sibling licences share most words, so one alone may have less.
     least: float = 0.5
 
     def probabilities(self, paragraph: str) -> np.ndarray | None:
@@ -149,12 +191,15 @@ class LicenseModel:
         chances = self.probabilities(paragraph)
         if chances is None:
             return None
-        best = int(chances.argmax())
-        family = self.families[best]
-        if family == NONE or chances[best] < self.least:
+        if 1 - chances[-1] < self.least:
             return None
+        best = int(chances[:-1].argmax())
+        family = self.families[best]
         runs = longest_runs(paragraph)
-        shares = [(len(runs & wanted) / len(wanted), len(runs & wanted)) for wanted in TEMPLATE_RUNS[family]]
+        templates = TEMPLATE_RUNS[family]
+        if family in VERSIONS:
+            templates = [wanted for wanted in templates if names_version(runs, wanted, VERSIONS[family])]
+        shares = [(len(runs & wanted) / len(wanted), len(runs & wanted)) for wanted in templates]
         most = max((count for share, count in shares if share >= REPEATED), default=0)
         return (most, family, float(chances[best]), max(shares)[0]) if most else None
 
@@ -163,7 +208,7 @@ class LicenseModel:
 
         Of paragraphs that overlap, the one that repeats most counts; of equal ones, the shortest.
         """
-        lines = [WORD.findall(line) for line in text.lower().split("\n")]
+        lines = [WORD.findall(line) for line in one_spelling(text).split("\n")]
         classify = cache(self.classify)  # the same line may fill a text
         found = []
         for near in lines_near_notices(lines):
@@ -221,7 +266,7 @@ def train_licenses(seed: int = 5, steps: int = 400) -> LicenseModel:
         chances /= chances.sum(axis=1, keepdims=True)
         weights -= 8.0 * (features.T @ (chances - wanted) / len(examples) + 1e-5 * weights)
     model = LicenseModel(families, columns, weights)
-    alarms = [p[:-1].max() for p in map(model.probabilities, scraps[1::2]) if p is not None]
+    alarms = [1 - p[-1] for p in map(model.probabilities, scraps[1::2]) if p is not None]
     model.least = max(0.5, float(np.quantile(alarms, 1 - FALSE_ALARMS)))
     return model
 
