@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from unitledger.llm import passages
+from unitledger.llm import jaccard_join, passages
 from unitledger.llm.jaccard_join import join_near_duplicates
 from unitledger.llm.language import identify_language, learn_languages
 from unitledger.llm.licenses import TEMPLATES, scan_licenses, train_licenses
@@ -217,6 +217,21 @@ def test_piece_scores_follow_the_texts(spark):
     assert now - then <= -GAIN * now and max(scores, key=scores.get) in counts
 
 
+def test_links_in_crowded_buckets(spark, monkeypatch):
+    """Pairs near the threshold amid texts that share half their words, so that each bucket is split many times."""
+    monkeypatch.setattr(jaccard_join, "BUCKET", 20)
+    draw = random.Random(9)
+    common = words(draw, 200)
+    made = []
+    for _ in range(300):
+        both = words(draw, 60)
+        made += [" ".join([*common, *both, *words(draw, 26)]) for _ in range(2)]
+    linked = {i for i in range(0, 600, 2) if len(runs(made[i]) & runs(made[i + 1])) >= 0.8 * len(runs(made[i]) | runs(made[i + 1]))}
+    found = jaccard_join.join_near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    pairs = {r.class_id for r in found if r.class_id != r.doc_id}
+    assert len(linked) > 250 and pairs <= linked and len(pairs) >= 0.9 * len(linked)
+
+
 def test_license_notices(spark):
     made = [(1, "text\nReleased under the MIT License."), (2, "we sing under a license to be free"), (3, None), (4, "Licensed under CC BY-NC 4.0.")]
     found = scan_licenses(spark.createDataFrame(made, "doc_id long, text string"), train_licenses()).collect()
