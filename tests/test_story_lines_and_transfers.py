@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from scenarios import scenario_tables
-from unitledger.operators.history import serial_rows, serial_stories, serial_story_lines
+from unitledger.operators.history import STRETCH, serial_rows, serial_stories, serial_story_lines
 from unitledger.plans.serials import godown_transfers
 
 KINDS = {
@@ -30,6 +30,28 @@ def test_lines_join_to_the_stories(spark):
             assert story[kind] == (separator.join(kept) if kept else None)
 
 
+def test_long_history_keeps_every_line_and_number(spark):
+    """A history of several stretches, with movements that no story or only some stories show."""
+    rows = spark.range(1, 2 * STRETCH + 4).select(
+        F.lit("").alias("serial_no"),
+        F.when(F.col("id") > 3, F.expr("timestamp_ntz '2020-01-01 00:00:00' + make_interval(0, 0, 0, int(id div 4))")).alias("moved_at"),
+        F.col("id").alias("movement_id"),
+        F.element_at(F.array(*map(F.lit, [9, 2, 77, 8, 10])), (F.col("id") % 5 + 1).cast("int")).alias("voucher_type"),
+        F.element_at(F.array(*map(F.lit, [-1, 1, 5])), (F.col("id") % 3 + 1).cast("int")).alias("qty"),
+    )
+    lines = serial_story_lines(rows).orderBy("phase_no").collect()
+    (story,) = serial_stories(rows, [kind for kind, _ in KINDS.values()]).collect()
+    for column, (kind, separator) in KINDS.items():
+        assert story[kind] == separator.join(line[column] for line in lines if line[column] is not None)
+
+
+def test_dated_stories_are_written_without_taking_histories_apart(spark):
+    """An array of millions of lines would not fit beside the text of the blank serial."""
+    rows = serial_rows(scenario_tables(spark).movements)
+    plan = serial_stories(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "listagg" in plan and "transform(" not in plan and "split(" not in plan
+
+
 def test_transfers_pair_departures_with_arrivals(spark):
     first, second = datetime(2023, 1, 1), datetime(2023, 2, 1)
     moves = [
