@@ -47,6 +47,13 @@ def test_served_report_is_sorted_once(spark, small_folder):
     assert serials == sorted(serials, key=str.encode)
 
 
+def test_served_report_is_stored_without_its_stories(spark, small_folder):
+    """The stored rows hold each serial's history once, not written out as two stories."""
+    for job in (jobs.ageing_report, jobs.sales_report):
+        stored = [line for line in plan_text(job(spark, small_folder)).splitlines() if "ExistingRDD" in line]
+        assert len(stored) == 1 and "history" in stored[0] and "story_" not in stored[0]
+
+
 def test_filters_store_serials_only(spark, small_folder):
     """The one stored table in a filter's plan holds the numbered serials, no story text."""
     plan = plan_text(jobs.report_exact_filter(spark, small_folder, {"current_stock": ["in stock"]}))
