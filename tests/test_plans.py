@@ -3,7 +3,7 @@
 import pytest
 
 from unitledger import jobs
-from unitledger.plans import reports, summaries
+from unitledger.plans import census, reports, summaries
 from unitledger.sources.tables import LedgerTables
 
 
@@ -97,3 +97,9 @@ def test_lifecycle_stories_need_no_window(tables):
 def test_summaries_of_the_report_do_not_sort_it(tables):
     plan = plan_text(summaries.stock_by_group(reports.ageing_rows(tables, "2024-04-01")))
     assert "rangepartitioning" not in plan
+
+
+def test_profile_counts_serials_without_copies_of_rows(tables):
+    """Each level of the profile is counted from one row per serial and type, not from a copy of the ledger's rows."""
+    plan = plan_text(census.ledger_profile(tables.movements))
+    assert "Expand" not in plan

@@ -172,8 +172,31 @@ def _profile(movements: DataFrame, distinct) -> DataFrame:
 
 
 def ledger_profile(movements: DataFrame) -> DataFrame:
-    """Rows and distinct serials overall, per voucher type, and per type and sign."""
-    return _profile(movements, F.count_distinct("_serial").alias("distinct_serials"))
+    """Rows and distinct serials overall, per voucher type, and per type and sign.
+
+    Movements become one row per serial and type with a count for each sign. Those rows are
+    distinct already, so the serials of every level are counted without a set of them.
+    """
+    qty = F.col("qty")
+    signs = {"plus": (qty > 0, 1), "minus": (qty < 0, -1), "zero": (qty == 0, 0), "unknown": (qty.isNull(), None)}
+    serial = F.when(F.col("serial_no").isNotNull(), clean_serial(F.col("serial_no")))
+    held = movements.groupBy("voucher_type", serial.alias("_serial")).agg(*(F.count_if(has).alias(name) for name, (has, _) in signs.items()))
+    named = F.col("_serial").isNotNull()
+    rows = sum((F.col(name) for name in signs), F.lit(0))
+    by_type = held.groupBy("voucher_type").agg(
+        F.struct(F.sum(rows).alias("row_count"), F.count_if(named).alias("distinct_serials")).alias("type"),
+        *(F.struct(F.sum(name).alias("row_count"), F.count_if(named & (F.col(name) > 0)).alias("distinct_serials")).alias(name) for name in signs),
+    )
+
+    def line(level: str, sign: int | None, counts: str):
+        return F.struct(F.lit(level).alias("level"), F.lit(sign).cast("int").alias("sign"), F.col(counts).alias("counts"))
+
+    lines = F.array(line("type", None, "type"), *(line("type_sign", sign, name) for name, (_, sign) in signs.items()))
+    typed = by_type.select("voucher_type", F.explode(lines).alias("line")).select("line.level", "voucher_type", "line.sign", "line.counts.*")
+    per_serial = held.groupBy("_serial").agg(*(F.sum(name).alias(name) for name in signs))
+    whole = per_serial.agg(F.sum(rows).alias("row_count"), F.count_if(named).alias("distinct_serials"))
+    whole = whole.select(F.lit("all").alias("level"), F.lit(None).cast("int").alias("voucher_type"), F.lit(None).cast("int").alias("sign"), "*")
+    return whole.unionByName(typed).where(F.col("row_count") > 0)
 
 
 def approx_ledger_profile(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
