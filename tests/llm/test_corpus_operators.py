@@ -20,7 +20,7 @@ from unitledger.llm.passages import cut_passages, shared_passages
 from unitledger.llm.quality import learn_quality, score_quality
 from unitledger.llm.simhash import fingerprint, near_fingerprints
 from unitledger.llm.token_counts import GAIN, WORD_START, WordTrie, count_tokens, first_scores, learn_scores
-from unitledger.llm.tokens import default_vocabulary
+from unitledger.llm.tokens import ChunkIds, default_vocabulary
 from unitledger.llm.top_k import nearest_vectors
 
 DOCS = "doc_id long, text string, lang string, source string, mix_size string"
@@ -297,3 +297,12 @@ def test_pipeline_stages_keep_columns(spark, tmp_path):
         kept = spark.read.parquet(str(tmp_path / name))
         assert kept.columns == docs.columns and kept.count() > 0
         docs = kept
+
+
+def test_words_of_a_large_vocabulary_are_tokenized_once():
+    """Invented words, more than a short text has, stay known when they come again."""
+    ids = ChunkIds(default_vocabulary())
+    text = " ".join(f"word{i}" for i in range(150_000))
+    first = ids.of_text(text)
+    ids._tokenize = None  # a word that is not known any more would need it
+    assert ids.of_text(text) == first

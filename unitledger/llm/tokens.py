@@ -7,14 +7,14 @@ the ids of a text are the ids of its space-separated chunks, one after another.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct chunks a worker remembers; the cache is emptied beyond it, so memory stays bounded.
-CACHED_CHUNKS = 100_000
+CACHED_CHUNKS = 250_000
 #: Marks that are a token of their own when they end a word.
 CLOSING_MARKS = frozenset(".,;:!?")
 #: Below this character, lower case and letters mean the same to Python and to the vocabulary.
@@ -62,7 +62,7 @@ class ChunkIds(dict):
             ids = [token.id for token in self.model.tokenize(spelled)]
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of_text(self, text: str) -> bytes:
         if text.isascii() and "<|" not in text:  # special tokens are told apart by case
