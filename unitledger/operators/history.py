@@ -27,6 +27,11 @@ carries everything every story needs; the stories are rendered from it by
 replacing marks in the text. It is joined to the facts on the serial key that
 both branches are already partitioned by.
 
+Reports need facts and stories together, and nearly all of their serials are single units
+with a handful of movements. Two levels save nothing there, so ``serial_facts_with_histories``
+shuffles the movements of units once, by serial, and takes everything from one aggregate.
+Only the blank serial goes through the two levels above.
+
 Phase numbers avoid a window over a whole serial: each row is numbered within
 its (serial, moved_at) block, and the block's offset is a running sum over the
 much smaller table of block counts.
@@ -241,6 +246,63 @@ def serial_histories(rows: DataFrame) -> DataFrame:
     return fragments.groupBy("serial_no").agg(_listagg("_fragment", ",", "moved_at").alias("history"))
 
 
+def unit_facts_with_histories(rows: DataFrame, with_tag: bool = False) -> DataFrame:
+    """``serial_facts_with_histories`` for serials with few movements each: all of a serial's are held in one list."""
+    vt, qty, day = F.col("voucher_type"), F.col("qty"), F.col("moved_at")
+    outward_sale = (vt == 9) & (qty == -1)
+    names = [c for c in NAME_COLUMNS if c in rows.columns]
+
+    def flag(c: Column) -> Column:
+        return F.coalesce(F.bool_or(c), F.lit(False))
+
+    def days_of(*types: int) -> Column:
+        return F.transform(F.filter("_moves", lambda m: m["voucher_type"].isin(*types)), lambda m: m["moved_at"])
+
+    units = rows.repartition("serial_no").withColumn("_token", history_token()).groupBy("serial_no").agg(
+        F.count(F.lit(1)).alias("phase_count"),
+        F.sum("qty").cast("decimal(28,3)").alias("net_qty"),
+        F.min(day).alias("start_date"),
+        flag(outward_sale).alias("has_outward_sale"),
+        flag(vt == 10).alias("has_purchase_return"),
+        flag(vt == 8).alias("has_journal"),
+        F.min(F.when(vt == 8, day)).alias("_first_journal"),
+        F.min(F.when(vt.isin(1, 2, 3) | ((vt == 9) & (qty != -1)), day)).alias("first_purchase_date"),
+        F.max(F.when(outward_sale, day)).alias("last_sale_date"),
+        F.sort_array(F.collect_list(F.struct("moved_at", "movement_id", "voucher_type", "_token"))).alias("_moves"),
+        *[F.max(c).alias(c) for c in names],
+        *([F.max("tag").alias("max_tag")] if with_tag else []),
+    )
+    return units.select(
+        "serial_no",
+        "phase_count",
+        "net_qty",
+        "start_date",
+        F.get("_moves", F.lit(0))["voucher_type"].alias("first_voucher_type"),
+        (F.size(F.array_intersect(days_of(1, 2), days_of(9))) > 0).alias("same_day"),
+        "has_outward_sale",
+        "has_purchase_return",
+        "has_journal",
+        F.coalesce(F.col("last_sale_date") > F.col("_first_journal"), F.lit(False)).alias("after_journal"),
+        "first_purchase_date",
+        "last_sale_date",
+        F.array_join(F.col("_moves")["_token"], ",").alias("history"),
+        *(["max_tag"] if with_tag else []),
+        *names,
+    )
+
+
+def serial_facts_with_histories(rows: DataFrame, with_tag: bool = False) -> DataFrame:
+    """The facts that reports need of each serial, with its ``history`` of tokens.
+
+    Units are shuffled once. The blank serial can hold a large share of the ledger, so
+    its movements are spread over many tasks by ``serial_facts`` and ``serial_histories``.
+    """
+    units = unit_facts_with_histories(rows.where(F.col("serial_no") != ""), with_tag)
+    blank = rows.where(F.col("serial_no") == "")
+    blank = serial_facts(blank, with_tag).join(serial_histories(blank), "serial_no")
+    return units.union(blank.select(*units.columns))
+
+
 def _line(kind: str, date: Column, vtype: Column, qty: Column, position: Column) -> Column:
     """The text of one movement in a story of ``kind``; NULL when it has no line."""
     if kind == "story":

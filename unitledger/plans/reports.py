@@ -1,7 +1,7 @@
 """The end-to-end serial reports.
 
 Each report is one plan: the ledger is scanned once, the dimension names are
-broadcast-joined map-side, per-serial facts come from the two-level aggregate
+broadcast-joined map-side, per-serial facts and histories come from the aggregates
 in :mod:`unitledger.operators.history`, and the ignore list is joined on the
 already hash-partitioned serial key. Only the final ordering by serial adds a
 range exchange, and that runs over one row per serial. Rows carry their history
@@ -19,7 +19,7 @@ from unitledger.operators.history import (
     STORY_KINDS,
     numbered_story,
     serial_facts,
-    serial_histories,
+    serial_facts_with_histories,
     serial_rows,
     story_text,
 )
@@ -71,16 +71,12 @@ def named_serial_facts(
 ) -> DataFrame:
     """Serial facts with the five names (largest of each, taken independently) and the history of tokens.
 
-    Facts and histories are two branches over the same rows, each aggregated in
-    two levels and joined on the serial key they are both partitioned by. Pass
-    ``names`` to share the name lookups between several results of one job.
+    Pass ``names`` to share the name lookups between several results of one job.
     """
     rows = serial_rows(t.movements)
     codec = names or NameCodec(t.masters, t.aliases)
-    facts = codec.decode(serial_facts(codec.attach(rows), with_tag))
-    if not histories:
-        return facts
-    return facts.join(serial_histories(rows), "serial_no", "left")
+    facts = serial_facts_with_histories if histories else serial_facts
+    return codec.decode(facts(codec.attach(rows), with_tag))
 
 
 def _ageing_columns(as_of, status) -> list:
