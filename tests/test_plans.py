@@ -103,3 +103,15 @@ def test_profile_counts_serials_without_copies_of_rows(tables):
     """Each level of the profile is counted from one row per serial and type, not from a copy of the ledger's rows."""
     plan = plan_text(census.ledger_profile(tables.movements))
     assert "Expand" not in plan
+
+
+def test_sorted_report_is_stored_without_its_stories(spark, small_folder):
+    """Stories are written out from the sorted rows, which hold each history once."""
+    stored = [line for line in plan_text(jobs.report_sort(spark, small_folder)).splitlines() if "ExistingRDD" in line and "serial_no" in line]
+    assert stored and all("story_" not in line for line in stored)
+
+
+def test_reports_are_sorted_from_stored_rows(spark, small_folder):
+    """A sort reads its input twice, so the rows are built and stored before it."""
+    for job in (jobs.defect_aware_ageing_report, jobs.ageing_report_excluding_listed):
+        assert "movements.parquet" not in plan_text(job(spark, small_folder))
