@@ -52,3 +52,19 @@ def test_tagging_equals_tagging_the_whole_ledger(spark, tables, tmp_path):
     assert normalized(ledger.tag(tables.listed).collect()) == want
     before = files(tmp_path)
     assert normalized(ledger.tag(tables.listed).collect()) == want and files(tmp_path) == before
+
+
+def test_snapshot_is_shuffled_once(spark, tables, tmp_path):
+    """Copies are found in the shuffle that gathers the buckets, and ids around a slice's edge stay whole."""
+    shuffles = []
+
+    class Recorded(BucketedLedger):
+        def _write(self, rows, bucket_ids):
+            shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+            return super()._write(rows, bucket_ids)
+
+    ledger = Recorded(spark, str(tmp_path))
+    first = ledger.create(tables.movements.unionAll(tables.movements), bucket_ids=700)
+    assert normalized(first.collect()) == normalized(distinct_movements(tables.movements).collect())
+    ledger.merge(tables.movements.limit(50).localCheckpoint())
+    assert shuffles == [0, 0]

@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from unitledger.functions.text import clean_serial
 from unitledger.sources.schemas import MOVEMENT_COLUMNS, MOVEMENTS
-from unitledger.sources.snapshots import distinct_movements, merge_batch
 from unitledger.streaming.source import committed_versions, read_latest, version_path
 
 #: Movement ids in one bucket, a few hundred MB of Parquet.
 BUCKET_IDS = 10_000_000
+#: Files of one bucket, each written by a task of its own.
+BUCKET_FILES = 10
 MANIFEST = "bucket long, folder string, bucket_ids long"
 
 
@@ -42,7 +44,7 @@ class BucketedLedger:
         """Write the first snapshot, one row per ``movement_id``."""
         if self.manifest() is not None:
             raise ValueError(f"{self.root} already holds a snapshot; merge into it instead")
-        self._publish(self._write(distinct_movements(movements), bucket_ids), None)
+        self._publish(self._write(movements.withColumn("newer", F.lit(True)), bucket_ids), None)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -55,7 +57,8 @@ class BucketedLedger:
         bucket_ids = first.bucket_ids if first else BUCKET_IDS
         touched = manifest.join(batch.select(bucket_of(bucket_ids).alias("bucket")).distinct(), "bucket", "left_semi")
         old = self._read_folders([row.folder for row in touched.collect()])
-        self._publish(self._write(merge_batch(old, batch), bucket_ids), manifest)
+        rows = old.withColumn("newer", F.lit(False)).unionByName(batch.select(*MOVEMENT_COLUMNS, F.lit(True).alias("newer")))
+        self._publish(self._write(rows, bucket_ids), manifest)
         return self.read()
 
     def tag(self, listed: DataFrame, tag: str = "ignore") -> DataFrame:
@@ -69,13 +72,19 @@ class BucketedLedger:
         return self.spark.read.schema(MOVEMENTS).parquet(*folders) if folders else self.spark.createDataFrame([], MOVEMENTS)
 
     def _write(self, rows: DataFrame, bucket_ids: int) -> DataFrame:
-        """Write ``rows`` to new folders, one per bucket; return their part of the manifest."""
+        """Write one row per ``movement_id``, a ``newer`` one if there is any, to new folders, one per bucket.
+
+        Returns their part of the manifest. All rows of an id lie in one slice of a bucket,
+        so the shuffle that gathers the slices also serves to find the copies.
+        """
         path = f"{self.root}/buckets-{uuid.uuid4().hex}"
-        bucketed = rows.select(*MOVEMENT_COLUMNS, bucket_of(bucket_ids).alias("bucket"))
-        bucketed.repartition("bucket").write.partitionBy("bucket").parquet(path)
-        if not rows.limit(1).count():
-            return self.spark.createDataFrame([], MANIFEST)
-        written = self.spark.read.parquet(path).select(F.col("bucket").cast("long")).distinct()
+        places = {"bucket": bucket_of(bucket_ids), "slice": F.floor(F.pmod("movement_id", F.lit(bucket_ids)) * BUCKET_FILES / bucket_ids)}
+        copies = Window.partitionBy("bucket", "slice", "movement_id").orderBy(F.desc("newer"))
+        sliced = rows.select(*MOVEMENT_COLUMNS, "newer").withColumns(places).repartition("bucket", "slice")
+        latest = sliced.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+        latest.select(*MOVEMENT_COLUMNS, "bucket").write.partitionBy("bucket").parquet(path)
+        layout = T.StructType([*MOVEMENTS.fields, T.StructField("bucket", T.LongType())])
+        written = self.spark.read.schema(layout).parquet(path).select("bucket").distinct()
         return written.select("bucket", F.concat(F.lit(f"{path}/bucket="), F.col("bucket")).alias("folder"), F.lit(bucket_ids).cast("long").alias("bucket_ids"))
 
     def _publish(self, new: DataFrame, manifest: DataFrame | None) -> None:
